@@ -17,6 +17,9 @@ __all__ = [
     "url_id",
     "content_hash",
     "json_string_field",
+    "json_probe",
+    "probe_is_strict_json",
+    "probe_string_field",
     "is_strict_json",
     "utf8_length",
     "collapse_breaks",
@@ -56,15 +59,50 @@ def content_hash(text) -> Column:
 
 def json_string_field(json_text, field: str) -> Column:
     """A top-level field of a JSON object, only when its value is a JSON string."""
-    value = F.from_json(_col(json_text), f"`{field}` VARIANT").getField(field)
-    return F.when(
-        F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string")
-    )
+    return probe_string_field(json_probe(json_text, field), field)
+
+
+# Parser options for strict JSON: no NaN/Infinity, no single quotes, no unquoted names.
+STRICT_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+    "allowUnquotedFieldNames": "false",
+}
+
+
+def json_probe(json_text, *fields: str) -> Column:
+    """One streaming parse of a JSON document for validity and chosen top-level fields.
+
+    Returns a struct with ``_corrupt_record`` (the text when the document is
+    not a JSON object or is malformed) and each requested field as VARIANT,
+    so its JSON type can be checked.  The parse skips everything else, which
+    is much cheaper than building a full VARIANT of the document.
+    """
+    schema = ", ".join(["_corrupt_record STRING"] + [f"`{f}` VARIANT" for f in fields])
+    return F.from_json(_col(json_text), schema, STRICT_JSON_OPTIONS)
+
+
+def probe_is_strict_json(probe: Column, json_text) -> Column:
+    """Strict-JSON verdict from :func:`json_probe`.
+
+    An object that parsed cleanly is valid.  Anything else (a top-level array
+    or scalar, or a malformed text) is settled by a full parse, which is rare.
+    """
+    clean_object = probe.isNotNull() & probe.getField("_corrupt_record").isNull()
+    return F.when(clean_object, F.lit(True)).otherwise(F.try_parse_json(_col(json_text)).isNotNull())
+
+
+def probe_string_field(probe: Column, field: str) -> Column:
+    """A field read by :func:`json_probe`, only when its value is a JSON string."""
+    value = probe.getField(field)
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
 def is_strict_json(json_text) -> Column:
-    """True when the text parses as JSON; NaN and Infinity are not JSON."""
-    return F.try_parse_json(_col(json_text)).isNotNull()
+    """True when the text is JSON; NaN and Infinity are not JSON."""
+    return probe_is_strict_json(json_probe(json_text), json_text)
 
 
 def utf8_length(text) -> Column:

@@ -1,9 +1,16 @@
 """One place that wires the layers together over a folder of raw tables.
 
 ``Lakehouse(spark, base_dir)`` hands out lazily built DataFrames: the fetch
-outcomes, the raw history, each normalised table and each product.  Nothing is
-computed until an action runs; asking twice for a table returns the same plan
-object, so one job that uses a table in several places plans it once.
+outcomes, the raw history, each normalised table and each product.  Asking
+twice for a table returns the same plan object.
+
+Products read several normalised tables, and each of those reads the newest
+decoded versions of one endpoint.  With ``materialize=True`` each endpoint's
+decoded newest versions are computed once and written as a reliable
+checkpoint under the cluster's shared checkpoint folder.  That cuts the
+lineage (every table of the endpoint starts from the stored copy instead of
+re-running batch rules, version picking and JSON parsing in each branch of the
+plan) and survives the loss of executors, unlike a cache.
 """
 
 from __future__ import annotations
@@ -13,17 +20,24 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from jsonstrata.plans import gold, raw, silver
-from jsonstrata.session import configure
+from jsonstrata.session import checkpoint_root, configure
 from jsonstrata.sources.tables import read_fetches, read_list_pages, read_rulesets
 
 
 class Lakehouse:
     """Lazily built layers over the raw input tables in ``base_dir``."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, history: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        history: DataFrame | None = None,
+        materialize: bool = False,
+    ):
         self.spark = configure(spark)
         self.base_dir = base_dir
         self._history = history
+        self.materialize = materialize
         self._decoded: dict[str, DataFrame] = {}
         self._staged: dict[str, DataFrame] = {}
         self._gold: dict[str, DataFrame] = {}
@@ -59,7 +73,11 @@ class Lakehouse:
     # ------------------------------------------------------------ normalised layer
     def decoded(self, endpoint: str) -> DataFrame:
         if endpoint not in self._decoded:
-            self._decoded[endpoint] = silver.decoded_versions(self.history, endpoint)
+            decoded = silver.decoded_versions(self.history, endpoint)
+            if self.materialize:
+                checkpoint_root(self.spark)
+                decoded = decoded.checkpoint(eager=True)
+            self._decoded[endpoint] = decoded
         return self._decoded[endpoint]
 
     def staged(self, name: str) -> DataFrame:

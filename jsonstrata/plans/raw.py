@@ -149,13 +149,31 @@ def stored_versions(success: DataFrame, checks: DataFrame) -> DataFrame:
     """The raw history: each version's first sighting in an accepted batch.
 
     ``success`` comes from :func:`successful_fetches` and ``checks`` from
-    :func:`batch_checks`.
+    :func:`batch_checks`.  Rows of accepted batches are reduced to one row per
+    version with a grouped ``min`` over ``(run_started_at, run_id, ...)``,
+    which combines partially on the map side: a body fetched unchanged many
+    times is reduced before it is shuffled.  The endpoint is part of the
+    grouping (a URL belongs to one endpoint), so a filter on it reaches the
+    scan.
     """
     accepted = checks.where("passed").select(*BATCH_KEYS)
-    narrow = success.select(*BATCH_KEYS, "run_started_at", *VERSION_KEYS).join(accepted, BATCH_KEYS, "left_semi")
-    first = first_per_key(narrow, VERSION_KEYS, ["run_started_at", "run_id", "endpoint"])
-    rows = success.join(first.select(*VERSION_KEYS, *BATCH_KEYS, "run_started_at"), [*VERSION_KEYS, *BATCH_KEYS, "run_started_at"], "left_semi")
-    return rows.select(
+    rows = success.join(accepted, BATCH_KEYS, "left_semi").select(
+        "endpoint",
+        "source_url",
+        "payload_sha256",
+        "run_started_at",
+        "run_id",
+        "http_status",
+        "payload_json",
+        "source_observed_at",
+        "response_bytes",
+        "duration_ms",
+        "attempt_count",
+        "etag",
+        "last_modified",
+    )
+    first = first_per_key(rows, ["endpoint", *VERSION_KEYS], ["run_started_at", "run_id"])
+    return first.select(
         "endpoint",
         url_id("source_url").alias("resource_id"),
         json_string_field("payload_json", "name").alias("resource_name"),

@@ -241,12 +241,16 @@ def change_rate_by_run(fetches: DataFrame) -> DataFrame:
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     prev = per_run.withColumn("prev", F.max("last").over(w)).select(
-        "source_url", "run_id", F.col("prev.h").alias("prev_h"), F.col("prev").isNotNull().alias("seen_before")
+        "source_url",
+        "run_id",
+        "run_started_at",
+        F.col("prev.h").alias("prev_h"),
+        F.col("prev").isNotNull().alias("seen_before"),
     )
-    classified = ok.join(prev, ["source_url", "run_id"], "left").select(
+    classified = ok.join(prev, ["source_url", "run_id", "run_started_at"], "left").select(
         "run_id",
         "endpoint",
-        F.when(~F.col("seen_before"), "new").when(F.col("h").eqNullSafe(F.col("prev_h")), "unchanged").otherwise(
+        F.when(~F.coalesce("seen_before", F.lit(False)), "new").when(F.col("h").eqNullSafe(F.col("prev_h")), "unchanged").otherwise(
             "changed"
         ).alias("kind"),
     )

@@ -20,8 +20,13 @@ from jsonstrata.plans.lakehouse import Lakehouse
 API_HOST = "dexapi.example.test"
 
 
-def _lh(spark: SparkSession, base_dir: str) -> Lakehouse:
-    return Lakehouse(spark, base_dir)
+def _lh(spark: SparkSession, base_dir: str, materialize: bool = False) -> Lakehouse:
+    return Lakehouse(spark, base_dir, materialize=materialize)
+
+
+def _shared(spark: SparkSession, base_dir: str) -> Lakehouse:
+    """A lakehouse whose raw history is stored once because several tables read it."""
+    return Lakehouse(spark, base_dir, materialize=True)
 
 
 # ---------------------------------------------------------------- raw layer
@@ -154,7 +159,7 @@ silver_type_translation = _silver("type_translation")
 
 def quarantine_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pointers to every rejected candidate row of the sixteen tables, with codes."""
-    lh = _lh(spark, base_dir)
+    lh = _shared(spark, base_dir)
     return reduce(DataFrame.unionByName, [lh.quarantine(name) for name in silver.SPECS])
 
 
@@ -164,7 +169,7 @@ def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_silver_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gate counts and verdict of every normalised table."""
-    lh = _lh(spark, base_dir)
+    lh = _shared(spark, base_dir)
     frames = [
         silver.gate(spec, lh.silver(name)).select(F.lit(name).alias("table_name"), "*")
         for name, spec in silver.SPECS.items()
@@ -173,7 +178,7 @@ def check_silver_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _check_integrity(_lh(spark, base_dir).silver)
+    return _check_integrity(_shared(spark, base_dir).silver)
 
 
 # ---------------------------------------------------------------- products
@@ -181,7 +186,7 @@ def check_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _gold(name: str):
     def build(spark: SparkSession, base_dir: str) -> DataFrame:
-        return _lh(spark, base_dir).gold(name)
+        return _shared(spark, base_dir).gold(name)
 
     build.__name__ = name
     build.__doc__ = f"The ``{name}`` product."
@@ -200,7 +205,7 @@ bridge_pokemon_move = _gold("bridge_pokemon_move")
 
 def check_gold_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gate counts and verdict of every product."""
-    lh = _lh(spark, base_dir)
+    lh = _shared(spark, base_dir)
     frames = [gold.gate(name, lh.gold(name)).select(F.lit(name).alias("product"), "*") for name in gold.GATES]
     return _with_status(reduce(DataFrame.unionByName, frames))
 
@@ -211,15 +216,15 @@ def _with_status(counts: DataFrame) -> DataFrame:
 
 
 def key_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.key_uniqueness(_lh(spark, base_dir).gold("dim_pokemon"))
+    return reports.key_uniqueness(_shared(spark, base_dir).gold("dim_pokemon"))
 
 
 def value_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.value_histogram(_lh(spark, base_dir).gold("fact_type_matchup"))
+    return reports.value_histogram(_shared(spark, base_dir).gold("fact_type_matchup"))
 
 
 def bridge_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.bridge_coverage(_lh(spark, base_dir).gold("bridge_pokemon_move"))
+    return reports.bridge_coverage(_shared(spark, base_dir).gold("bridge_pokemon_move"))
 
 
 def preview_top(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,8 +232,8 @@ def preview_top(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lookup_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.lookup_ids(_lh(spark, base_dir).gold("fact_pokemon_battle_stats"))
+    return reports.lookup_ids(_shared(spark, base_dir).gold("fact_pokemon_battle_stats"))
 
 
 def move_popularity_top(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.move_popularity_top(_lh(spark, base_dir).gold("bridge_pokemon_move"))
+    return reports.move_popularity_top(_shared(spark, base_dir).gold("bridge_pokemon_move"))
