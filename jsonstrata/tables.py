@@ -237,3 +237,42 @@ def lookup_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def move_popularity_top(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.move_popularity_top(_shared(spark, base_dir).gold("bridge_pokemon_move"))
+
+
+def evolution_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    from jsonstrata.plans.lineage import evolution_lineage as lineage
+
+    return lineage(_lh(spark, base_dir).silver("pokemon_species"))
+
+
+def type_matchup_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    from jsonstrata.plans.lineage import type_matchup_changes as changes
+
+    return changes(_lh(spark, base_dir).history)
+
+
+def _job_root(spark: SparkSession, name: str) -> str:
+    from jsonstrata.session import scratch_path
+
+    return scratch_path(spark, name)
+
+
+def normalize_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the normalisation job into a new lakehouse folder; returns its ledger rows."""
+    from jsonstrata.plans import jobs
+
+    return jobs.normalize_all(spark, _shared(spark, base_dir), _job_root(spark, "lakehouse"))
+
+
+def publish_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the catalog publication job into a new lakehouse folder; returns its gate row."""
+    from jsonstrata.plans import jobs
+
+    return jobs.publish_catalog(spark, _shared(spark, base_dir), _job_root(spark, "lakehouse"))
+
+
+def publish_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the battle publication job into a new lakehouse folder; returns its gate rows."""
+    from jsonstrata.plans import jobs
+
+    return jobs.publish_marts(spark, _shared(spark, base_dir), _job_root(spark, "lakehouse"))
