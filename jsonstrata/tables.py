@@ -276,3 +276,39 @@ def publish_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     from jsonstrata.plans import jobs
 
     return jobs.publish_marts(spark, _shared(spark, base_dir), _job_root(spark, "lakehouse"))
+
+
+# ---------------------------------------------------------------- streams
+
+# The resource a watcher polls on its own; its body changes raise alerts.
+WATCHED_URL = f"https://{API_HOST}/api/v2/move/1/"
+
+
+def ingest_raw_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw-history load run as a stream over the fetch files; returns the stored versions."""
+    from jsonstrata.streaming.raw_stream import run_raw_history_stream
+
+    loader = run_raw_history_stream(spark, base_dir, _job_root(spark, "raw-stream"))
+    return loader.history().select(
+        "endpoint", "resource_id", "resource_name", "source_url", "payload_sha256", "source_observed_at",
+        "ingested_at", "run_id",
+    )
+
+
+def latest_version_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest stored version per URL, maintained by the streaming raw-history load."""
+    from jsonstrata.streaming.raw_stream import run_raw_history_stream
+
+    return run_raw_history_stream(spark, base_dir, _job_root(spark, "raw-stream")).latest()
+
+
+def fetch_failure_windows_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from jsonstrata.streaming.raw_stream import failure_windows
+
+    return failure_windows(spark, base_dir, _job_root(spark, "failure-windows"))
+
+
+def watched_change_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from jsonstrata.streaming.raw_stream import watched_change_alerts
+
+    return watched_change_alerts(spark, base_dir, _job_root(spark, "watched-alerts"), WATCHED_URL)
