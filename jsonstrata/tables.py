@@ -312,3 +312,13 @@ def watched_change_alerts_stream(spark: SparkSession, base_dir: str) -> DataFram
     from jsonstrata.streaming.raw_stream import watched_change_alerts
 
     return watched_change_alerts(spark, base_dir, _job_root(spark, "watched-alerts"), WATCHED_URL)
+
+
+def silver_pokemon_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes of the creature table after every ingestion run of the detail responses."""
+    from jsonstrata.plans.replay import silver_pokemon_replay as replay
+    from jsonstrata.sources.tables import FETCH_SCHEMA, read_table
+
+    lh = _lh(spark, base_dir)
+    runs = read_table(spark, base_dir, "responses", FETCH_SCHEMA).select("run_started_at", "run_id")
+    return replay(lh.history, runs)
