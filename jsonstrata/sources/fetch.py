@@ -105,15 +105,18 @@ def fetch_one(
             else:
                 retriable = _retriable_status(reply.status)
                 error = ("HTTPStatusError", f"HTTP {reply.status} for {url}")
-        except TransportError as exc:
-            out["http_status"] = None
-            retriable, error = True, (exc.kind, str(exc))
-        except UnicodeDecodeError as exc:
-            out["http_status"] = None
-            retriable, error = True, ("UnicodeDecodeError", str(exc))
-        except ValueError as exc:
+        except Exception as exc:
+            # Matched by attribute, not class: the module may be shipped to executors by value.
+            if getattr(exc, "kind", None) is not None:
+                kind = exc.kind
+            elif isinstance(exc, UnicodeDecodeError):
+                kind = "UnicodeDecodeError"
+            elif isinstance(exc, ValueError):
+                kind = "JSONDecodeError"
+            else:
+                raise
             out["http_status"] = None
-            retriable, error = True, ("JSONDecodeError", str(exc))
+            retriable, error = True, (kind, str(exc))
         if error is None or not retriable or attempt >= policy.max_attempts:
             break
         sleep(min(2**attempt + random.random(), policy.backoff_cap_s))
