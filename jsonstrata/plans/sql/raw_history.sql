@@ -56,3 +56,11 @@ WITH fetches AS (
   FROM ranked
   WHERE rn = 1
 )
+, newest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_url
+      ORDER BY source_observed_at DESC, ingested_at DESC, payload_sha256 DESC) AS rn
+    FROM history
+  )
+  WHERE rn = 1
+)
