@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jsonstrata.functions.columns import content_hash, utc_day
+from jsonstrata.operators.ordered import max_before, previous_value
 from jsonstrata.operators.versioning import latest_per_key
 from jsonstrata.plans.raw import BATCH_KEYS, first_broken_rule
 from jsonstrata.plans.silver import NEWEST_ORDER, newest_versions
@@ -206,8 +207,8 @@ def reverted_versions(fetches: DataFrame) -> DataFrame:
     ok = fetches.where(F.col("error_type").isNull() & F.col("source_observed_at").isNotNull()).select(
         "source_url", "endpoint", "source_observed_at", content_hash("payload_json").alias("h")
     )
-    w = Window.partitionBy("source_url").orderBy("source_observed_at", "h")
-    starts = ok.withColumn("prev", F.lag("h").over(w)).withColumn(
+    # Previous body of the same URL, balanced even for a URL fetched far more often than others.
+    starts = previous_value(ok, ["source_url"], ["source_observed_at", "h"], "h", "prev").withColumn(
         "starts", F.col("prev").isNull() | (F.col("prev") != F.col("h"))
     )
     per_url = starts.groupBy("source_url").agg(
@@ -234,13 +235,11 @@ def change_rate_by_run(fetches: DataFrame) -> DataFrame:
     per_run = ok.groupBy("source_url", "run_id", "run_started_at").agg(
         F.max(F.struct("source_observed_at", "h")).alias("last")
     )
-    # Most recent success (by observation) among runs that started strictly earlier.
-    w = (
-        Window.partitionBy("source_url")
-        .orderBy(F.unix_micros("run_started_at"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    prev = per_run.withColumn("prev", F.max("last").over(w)).select(
+    # Most recent success (by observation) among runs that started strictly earlier; balanced
+    # even for a URL that a watcher fetches in many more runs than the others.
+    prev = max_before(
+        per_run.withColumn("t", F.unix_micros("run_started_at")), ["source_url"], "t", "last", "prev"
+    ).select(
         "source_url",
         "run_id",
         "run_started_at",
