@@ -5,12 +5,12 @@ outcomes, the raw history, each normalised table and each product.  Asking
 twice for a table returns the same plan object.
 
 Products read several normalised tables, and each of those reads the newest
-decoded versions of one endpoint.  With ``materialize=True`` each endpoint's
-decoded newest versions are computed once and written as a reliable
-checkpoint under the cluster's shared checkpoint folder.  That cuts the
-lineage (every table of the endpoint starts from the stored copy instead of
-re-running batch rules, version picking and JSON parsing in each branch of the
-plan) and survives the loss of executors, unlike a cache.
+versions of one endpoint.  With ``materialize=True`` the newest versions of
+all endpoints the normalised tables read are computed in one job and written
+as a reliable checkpoint under the cluster's shared checkpoint folder.  That
+cuts the lineage (every table starts from the stored copy instead of
+re-running batch rules and version picking in each branch of the plan) and
+survives the loss of executors, unlike a cache.
 """
 
 from __future__ import annotations
@@ -71,13 +71,21 @@ class Lakehouse:
         return self._history
 
     # ------------------------------------------------------------ normalised layer
+    @cached_property
+    def newest(self) -> DataFrame:
+        """Newest version per URL of every endpoint the normalised tables read."""
+        newest = silver.newest_versions(self.history, silver.ENDPOINTS)
+        if self.materialize:
+            checkpoint_root(self.spark)
+            newest = newest.checkpoint(eager=True)
+        return newest
+
     def decoded(self, endpoint: str) -> DataFrame:
         if endpoint not in self._decoded:
-            decoded = silver.decoded_versions(self.history, endpoint)
             if self.materialize:
-                checkpoint_root(self.spark)
-                decoded = decoded.checkpoint(eager=True)
-            self._decoded[endpoint] = decoded
+                self._decoded[endpoint] = silver.decode_newest(self.newest, endpoint)
+            else:
+                self._decoded[endpoint] = silver.decoded_versions(self.history, endpoint)
         return self._decoded[endpoint]
 
     def staged(self, name: str) -> DataFrame:

@@ -71,20 +71,21 @@ CONTRACTS = {
 }
 
 
-def newest_versions(history: DataFrame, endpoint: str) -> DataFrame:
-    """Newest stored version of each URL of ``endpoint`` (narrow columns only)."""
-    rows = history.where(F.col("endpoint") == endpoint).select(
-        "source_url", "payload_json", "payload_sha256", "source_observed_at", "ingested_at"
+def newest_versions(history: DataFrame, endpoint: str | Sequence[str]) -> DataFrame:
+    """Newest stored version of each URL of one or several endpoints (narrow columns only)."""
+    endpoints = [endpoint] if isinstance(endpoint, str) else list(endpoint)
+    rows = history.where(F.col("endpoint").isin(endpoints)).select(
+        "endpoint", "source_url", "payload_json", "payload_sha256", "source_observed_at", "ingested_at"
     )
     return latest_per_key(rows, ["source_url"], NEWEST_ORDER)
 
 
-def decoded_versions(history: DataFrame, endpoint: str) -> DataFrame:
-    """Newest versions of ``endpoint`` with the payload parsed under its contract.
+def decode_newest(newest: DataFrame, endpoint: str) -> DataFrame:
+    """Parse the newest versions of ``endpoint`` under its contract.
 
     Columns: ``payload`` (struct) and the three lineage columns.
     """
-    return newest_versions(history, endpoint).select(
+    return newest.where(F.col("endpoint") == endpoint).select(
         F.from_json("payload_json", CONTRACTS[endpoint]).alias("payload"),
         "source_url",
         F.col("payload_sha256").alias("source_payload_sha256"),
@@ -92,6 +93,11 @@ def decoded_versions(history: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
+def decoded_versions(history: DataFrame, endpoint: str) -> DataFrame:
+    """Newest versions of ``endpoint`` with the payload parsed under its contract."""
+    return decode_newest(newest_versions(history, endpoint), endpoint)
+
+
 def _p(path: str) -> Column:
     return F.col(f"payload.{path}")
 
