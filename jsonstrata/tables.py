@@ -32,11 +32,18 @@ def _shared(spark: SparkSession, base_dir: str) -> Lakehouse:
 # ---------------------------------------------------------------- raw layer
 
 
-def ingest_raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw history: each distinct payload version of each URL, stored once."""
+def raw_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw history computed on the fly: each distinct payload version of each URL, once."""
     return _lh(spark, base_dir).history.select(*raw.HISTORY_COLUMNS)
 
 
+def ingest_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the raw-history load into a new lakehouse folder; returns the stored history."""
+    from jsonstrata.plans import jobs
+
+    return jobs.ingest_raw(spark, _lh(spark, base_dir), _job_root(spark, "lakehouse"), API_HOST)
+
+
 def check_raw_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule violation counts of every incoming (run, endpoint) batch."""
     return reports.batch_check_report(_lh(spark, base_dir).batch_checks)
