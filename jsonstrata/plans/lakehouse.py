@@ -15,6 +15,7 @@ survives the loss of executors, unlike a cache.
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +38,12 @@ class Lakehouse:
         self.spark = configure(spark)
         self.base_dir = base_dir
         self._history = history
+        self._newest: DataFrame | None = None
         self.materialize = materialize
         self._decoded: dict[str, DataFrame] = {}
         self._staged: dict[str, DataFrame] = {}
         self._gold: dict[str, DataFrame] = {}
+        self._lock = threading.RLock()
 
     # ------------------------------------------------------------ raw inputs
     @cached_property
@@ -66,33 +69,39 @@ class Lakehouse:
 
     @property
     def history(self) -> DataFrame:
-        if self._history is None:
-            self._history = raw.stored_versions(self.success, self.batch_checks)
-        return self._history
+        with self._lock:
+            if self._history is None:
+                self._history = raw.stored_versions(self.success, self.batch_checks)
+            return self._history
 
     # ------------------------------------------------------------ normalised layer
-    @cached_property
+    @property
     def newest(self) -> DataFrame:
         """Newest version per URL of every endpoint the normalised tables read."""
-        newest = silver.newest_versions(self.history, silver.ENDPOINTS)
-        if self.materialize:
-            checkpoint_root(self.spark)
-            newest = newest.checkpoint(eager=True)
-        return newest
+        with self._lock:
+            if self._newest is None:
+                newest = silver.newest_versions(self.history, silver.ENDPOINTS)
+                if self.materialize:
+                    checkpoint_root(self.spark)
+                    newest = newest.checkpoint(eager=True)
+                self._newest = newest
+            return self._newest
 
     def decoded(self, endpoint: str) -> DataFrame:
-        if endpoint not in self._decoded:
-            if self.materialize:
-                self._decoded[endpoint] = silver.decode_newest(self.newest, endpoint)
-            else:
-                self._decoded[endpoint] = silver.decoded_versions(self.history, endpoint)
-        return self._decoded[endpoint]
+        with self._lock:
+            if endpoint not in self._decoded:
+                if self.materialize:
+                    self._decoded[endpoint] = silver.decode_newest(self.newest, endpoint)
+                else:
+                    self._decoded[endpoint] = silver.decoded_versions(self.history, endpoint)
+            return self._decoded[endpoint]
 
     def staged(self, name: str) -> DataFrame:
-        if name not in self._staged:
-            spec = silver.SPECS[name]
-            self._staged[name] = silver.staged(spec, self.decoded(spec.endpoint))
-        return self._staged[name]
+        with self._lock:
+            if name not in self._staged:
+                spec = silver.SPECS[name]
+                self._staged[name] = silver.staged(spec, self.decoded(spec.endpoint))
+            return self._staged[name]
 
     def silver(self, name: str) -> DataFrame:
         return silver.published(silver.SPECS[name], self.staged(name))
