@@ -7,8 +7,6 @@ reader takes the folder that holds the tables; nothing here names a location.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -76,9 +74,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructTy
 
 
 def read_fetches(spark: SparkSession, base_dir: str, tables=FETCH_TABLES) -> DataFrame:
-    """All fetch outcomes of the detail and lookup endpoints as one frame."""
-    frames = [read_table(spark, base_dir, t, FETCH_SCHEMA) for t in tables]
-    return reduce(DataFrame.unionByName, frames)
+    """All fetch outcomes of the detail and lookup endpoints as one frame.
+
+    Both tables share one layout, so they are read by a single scan: the plan
+    has one source instead of a union that the optimizer would duplicate
+    joins into.
+    """
+    return spark.read.schema(FETCH_SCHEMA).parquet(*[table_path(base_dir, t) for t in tables])
 
 
 def read_list_pages(spark: SparkSession, base_dir: str) -> DataFrame:
