@@ -41,7 +41,7 @@ def ingest_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the raw-history load into a new lakehouse folder; returns the stored history."""
     from jsonstrata.plans import jobs
 
-    return jobs.ingest_raw(spark, _lh(spark, base_dir), _job_root(spark, "lakehouse"), API_HOST)
+    return jobs.ingest_raw(spark, _lh(spark, base_dir), _job_root(spark, "lakehouse"), API_HOST, fail_on_gate=False)
 
 
 def check_raw_batch(spark: SparkSession, base_dir: str) -> DataFrame:
