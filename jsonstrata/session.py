@@ -40,12 +40,13 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``.  When the setting is
-    missing, a ``_checkpoints`` folder under the session's warehouse directory
+    The cluster names it in ``spark.checkpoint.dir`` (or the context already has
+    a checkpoint folder).  When neither is set, a ``_checkpoints`` folder under
+    the session's warehouse directory
     (``spark.sql.warehouse.dir``, also shared by the cluster) is used and
     recorded in the session so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
