@@ -38,6 +38,7 @@ class Lakehouse:
         self.spark = configure(spark)
         self.base_dir = base_dir
         self._history = history
+        self._history_given = history is not None
         self._newest: DataFrame | None = None
         self.materialize = materialize
         self._decoded: dict[str, DataFrame] = {}
@@ -74,13 +75,20 @@ class Lakehouse:
                 self._history = raw.stored_versions(self.success, self.batch_checks)
             return self._history
 
+    @property
+    def payload_history(self) -> DataFrame:
+        """The raw history with only the columns the normalised tables read."""
+        if self._history_given:
+            return self.history
+        return raw.stored_versions(self.success, self.batch_checks, carry=["payload_json", "source_observed_at"])
+
     # ------------------------------------------------------------ normalised layer
     @property
     def newest(self) -> DataFrame:
         """Newest version per URL of every endpoint the normalised tables read."""
         with self._lock:
             if self._newest is None:
-                newest = silver.newest_versions(self.history, silver.ENDPOINTS)
+                newest = silver.newest_versions(self.payload_history, silver.ENDPOINTS)
                 if self.materialize:
                     checkpoint_root(self.spark)
                     newest = newest.checkpoint(eager=True)
@@ -93,7 +101,7 @@ class Lakehouse:
                 if self.materialize:
                     self._decoded[endpoint] = silver.decode_newest(self.newest, endpoint)
                 else:
-                    self._decoded[endpoint] = silver.decoded_versions(self.history, endpoint)
+                    self._decoded[endpoint] = silver.decoded_versions(self.payload_history, endpoint)
             return self._decoded[endpoint]
 
     def staged(self, name: str) -> DataFrame:

@@ -145,7 +145,20 @@ def first_broken_rule(checks: DataFrame) -> F.Column:
     return expr
 
 
-def stored_versions(success: DataFrame, checks: DataFrame) -> DataFrame:
+# Columns a stored version carries besides its key and batch.
+VERSION_PAYLOAD = [
+    "http_status",
+    "payload_json",
+    "source_observed_at",
+    "response_bytes",
+    "duration_ms",
+    "attempt_count",
+    "etag",
+    "last_modified",
+]
+
+
+def stored_versions(success: DataFrame, checks: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """The raw history: each version's first sighting in an accepted batch.
 
     ``success`` comes from :func:`successful_fetches` and ``checks`` from
@@ -155,41 +168,30 @@ def stored_versions(success: DataFrame, checks: DataFrame) -> DataFrame:
     times is reduced before it is shuffled.  The endpoint is part of the
     grouping (a URL belongs to one endpoint), so a filter on it reaches the
     scan.
+
+    ``carry`` limits the non-key columns kept (default: all history
+    columns); readers that need only the payload pass a short list, so the
+    other columns are neither read nor shuffled.
     """
+    carry = VERSION_PAYLOAD if carry is None else [c for c in VERSION_PAYLOAD if c in carry]
     accepted = checks.where("passed").select(*BATCH_KEYS)
     rows = success.join(accepted, BATCH_KEYS, "left_semi").select(
-        "endpoint",
-        "source_url",
-        "payload_sha256",
-        "run_started_at",
-        "run_id",
-        "http_status",
-        "payload_json",
-        "source_observed_at",
-        "response_bytes",
-        "duration_ms",
-        "attempt_count",
-        "etag",
-        "last_modified",
+        "endpoint", "source_url", "payload_sha256", "run_started_at", "run_id", *carry
     )
     first = first_per_key(rows, ["endpoint", *VERSION_KEYS], ["run_started_at", "run_id"])
-    return first.select(
-        "endpoint",
-        url_id("source_url").alias("resource_id"),
-        json_string_field("payload_json", "name").alias("resource_name"),
-        "source_url",
-        "http_status",
-        "payload_json",
-        "payload_sha256",
-        "source_observed_at",
-        "response_bytes",
-        "duration_ms",
-        "attempt_count",
-        "etag",
-        "last_modified",
-        F.col("run_started_at").alias("ingested_at"),
-        "run_id",
-    )
+    out = {
+        "endpoint": F.col("endpoint"),
+        "resource_id": url_id("source_url"),
+        "resource_name": json_string_field("payload_json", "name") if "payload_json" in carry else None,
+        "source_url": F.col("source_url"),
+        **{c: F.col(c) for c in carry if c in ("http_status", "payload_json", "source_observed_at")},
+        "payload_sha256": F.col("payload_sha256"),
+        **{c: F.col(c) for c in carry if c not in ("http_status", "payload_json", "source_observed_at")},
+        "ingested_at": F.col("run_started_at"),
+        "run_id": F.col("run_id"),
+    }
+    order = [c for c in HISTORY_COLUMNS if c in out and out[c] is not None]
+    return first.select(*[out[c].alias(c) for c in order])
 
 
 def raw_history(fetches: DataFrame) -> DataFrame:
