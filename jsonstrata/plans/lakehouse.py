@@ -75,12 +75,16 @@ class Lakehouse:
                 self._history = raw.stored_versions(self.success, self.batch_checks)
             return self._history
 
+    def history_carrying(self, *columns: str) -> DataFrame:
+        """The raw history with only ``columns`` besides its keys, batch and ingestion time."""
+        if self._history_given:
+            return self.history
+        return raw.stored_versions(self.success, self.batch_checks, carry=list(columns))
+
     @property
     def payload_history(self) -> DataFrame:
         """The raw history with only the columns the normalised tables read."""
-        if self._history_given:
-            return self.history
-        return raw.stored_versions(self.success, self.batch_checks, carry=["payload_json", "source_observed_at"])
+        return self.history_carrying("payload_json", "source_observed_at")
 
     # ------------------------------------------------------------ normalised layer
     @property

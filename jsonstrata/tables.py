@@ -60,7 +60,7 @@ def log_failures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def version_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.version_counts(_lh(spark, base_dir).history)
+    return reports.version_counts(_lh(spark, base_dir).history_carrying())
 
 
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,24 +78,24 @@ def discovered_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingestion_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     lh = _lh(spark, base_dir)
     return reports.ingestion_summary(
-        lh.fetches, lh.batch_checks, lh.history, listing.discover_urls(lh.list_pages, API_HOST)
+        lh.fetches, lh.batch_checks, lh.history_carrying(), listing.discover_urls(lh.list_pages, API_HOST)
     )
 
 
 def run_history(spark: SparkSession, base_dir: str) -> DataFrame:
     lh = _lh(spark, base_dir)
     summary = reports.ingestion_summary(
-        lh.fetches, lh.batch_checks, lh.history, listing.discover_urls(lh.list_pages, API_HOST)
+        lh.fetches, lh.batch_checks, lh.history_carrying(), listing.discover_urls(lh.list_pages, API_HOST)
     )
     return reports.run_history(summary, lh.fetches)
 
 
 def resource_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.resource_version_history(_lh(spark, base_dir).history)
+    return reports.resource_version_history(_lh(spark, base_dir).history_carrying("source_observed_at"))
 
 
 def latest_state_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.latest_state_as_of(_lh(spark, base_dir).history)
+    return reports.latest_state_as_of(_lh(spark, base_dir).history_carrying("source_observed_at"))
 
 
 def reverted_versions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,15 +115,15 @@ def stale_resources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_id_urls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.duplicate_id_urls(_lh(spark, base_dir).history)
+    return reports.duplicate_id_urls(_lh(spark, base_dir).payload_history)
 
 
 def localized_text_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.localized_text_coverage(_lh(spark, base_dir).history)
+    return reports.localized_text_coverage(_lh(spark, base_dir).payload_history)
 
 
 def payload_key_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.payload_key_drift(_lh(spark, base_dir).history)
+    return reports.payload_key_drift(_lh(spark, base_dir).payload_history)
 
 
 def distinct_resources_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,7 +255,7 @@ def evolution_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
 def type_matchup_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     from jsonstrata.plans.lineage import type_matchup_changes as changes
 
-    return changes(_lh(spark, base_dir).history)
+    return changes(_lh(spark, base_dir).payload_history)
 
 
 def _job_root(spark: SparkSession, name: str) -> str:
@@ -328,4 +328,4 @@ def silver_pokemon_replay(spark: SparkSession, base_dir: str) -> DataFrame:
 
     lh = _lh(spark, base_dir)
     runs = read_table(spark, base_dir, "responses", FETCH_SCHEMA).select("run_started_at", "run_id")
-    return replay(lh.history, runs)
+    return replay(lh.payload_history, runs)
