@@ -9,6 +9,7 @@ registered as views under their own names.
 * ``silver_<table>.sql`` files are single SELECTs over ``newest``.
 * A file whose first lines are ``-- needs: name ...`` gets the raw-history
   expressions plus one expression per needed table, named after it.
+* ``{file:name}`` stands for the statement of ``name.sql`` (used as a subquery).
 
 Tests compare the Spark results with these statements.
 """
@@ -51,15 +52,21 @@ def _with_tables(names: list[str]) -> str:
     return history + "".join(f"\n, {n} AS (\n{_body(n)}\n)" for n in done)
 
 
+def _inline(text: str) -> str:
+    import re
+
+    return re.sub(r"\{file:([a-z_]+)\}", lambda m: _inline(_text(m.group(1))), text)
+
+
 def reference_sql(name: str) -> str:
-    text = _text(name)
+    text = _inline(_text(name))
     if name.startswith("silver_"):
         return _with_tables([name]) + f"\nSELECT * FROM {name}"
     needs = _needs(text)
     if needs:
         return _with_tables(needs) + "\n" + _body(name)
     if "{raw_history}" in text:
-        text = text.replace("{raw_history}", _text("raw_history"))
+        text = text.replace("{raw_history}", _text("raw_history"), 1).replace("{raw_history}", "")
     return text
 
 
