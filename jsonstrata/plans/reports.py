@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jsonstrata.functions.columns import content_hash, utc_day
-from jsonstrata.operators.ordered import max_before, previous_value
+from jsonstrata.operators.ordered import max_before, next_value, previous_value, running_sum
 from jsonstrata.operators.versioning import latest_per_key
 from jsonstrata.plans.raw import BATCH_KEYS, first_broken_rule
 from jsonstrata.plans.silver import NEWEST_ORDER
@@ -53,16 +53,24 @@ def null_profile(fetches: DataFrame, columns: Sequence[str] = FETCH_COLUMNS) ->
 
 
 def resource_version_history(history: DataFrame) -> DataFrame:
-    """Validity interval of every stored version: from its observation to the next version's."""
-    w = Window.partitionBy("source_url").orderBy(*NEWEST_ORDER)
-    return history.select(
+    """Validity interval of every stored version: from its observation to the next version's.
+
+    Numbering and the next version come from bucketed ordered operators, so a
+    URL with very many versions is not ordered inside one task.
+    """
+    rows = history.select("source_url", "payload_sha256", "endpoint", *[c for c in NEWEST_ORDER if c != "payload_sha256"])
+    rows = rows.withColumn("__one", F.lit(1))
+    numbered = running_sum(rows, ["source_url"], NEWEST_ORDER, "__one", "version_number")
+    with_next = next_value(numbered, ["source_url"], NEWEST_ORDER, "source_observed_at", "valid_to")
+    with_next = next_value(with_next, ["source_url"], NEWEST_ORDER, "payload_sha256", "__next_sha")
+    return with_next.select(
         "source_url",
         "payload_sha256",
         "endpoint",
-        F.row_number().over(w).cast(T.IntegerType()).alias("version_number"),
+        F.col("version_number").cast(T.IntegerType()).alias("version_number"),
         F.col("source_observed_at").alias("valid_from"),
-        F.lead("source_observed_at").over(w).alias("valid_to"),
-        F.lead("payload_sha256").over(w).isNull().alias("is_current"),
+        "valid_to",
+        F.col("__next_sha").isNull().alias("is_current"),
     )
 
 
