@@ -355,10 +355,10 @@ def preview_top(pokemon: DataFrame, k: int = 20) -> DataFrame:
     return pokemon.select("pokemon_id", "pokemon_name", "height_m", "weight_kg").orderBy("pokemon_id").limit(k)
 
 
-REFERENCE_RULESET = "scarlet-violet|singles|level-50|v1"
+DEFAULT_RULESET = "scarlet-violet|singles|level-50|v1"
 
 
-def lookup_ids(battle_stats: DataFrame, ids: Sequence[int] | None = None, ruleset_id: str = REFERENCE_RULESET) -> DataFrame:
+def lookup_ids(battle_stats: DataFrame, ids: Sequence[int] | None = None, ruleset_id: str = DEFAULT_RULESET) -> DataFrame:
     """Battle-stat rows of one ruleset for the given creature ids, in id order.
 
     Without ``ids`` the three smallest ids present are used.

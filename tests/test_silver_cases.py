@@ -1,4 +1,7 @@
-"""Decoding and validation of the normalised tables on hand-built payloads."""
+"""Decoding and validation of the normalised tables on hand-built payloads.
+
+All payloads here are made up for the tests.
+"""
 
 from __future__ import annotations
 
