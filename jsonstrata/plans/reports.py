@@ -355,6 +355,7 @@ def preview_top(pokemon: DataFrame, k: int = 20) -> DataFrame:
     return pokemon.select("pokemon_id", "pokemon_name", "height_m", "weight_kg").orderBy("pokemon_id").limit(k)
 
 
+# Ruleset whose battle statistics the id lookup reports unless told otherwise.
 DEFAULT_RULESET = "scarlet-violet|singles|level-50|v1"
 
 
