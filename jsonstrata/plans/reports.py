@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jsonstrata.functions.columns import content_hash, utc_day
-from jsonstrata.operators.ordered import max_before, next_value, previous_value, running_sum
+from jsonstrata.operators.ordered import max_before, next_value, previous_value, running_sum, with_buckets
 from jsonstrata.operators.versioning import latest_per_key
 from jsonstrata.plans.raw import BATCH_KEYS, first_broken_rule
 from jsonstrata.plans.silver import NEWEST_ORDER
@@ -59,10 +59,12 @@ def resource_version_history(history: DataFrame) -> DataFrame:
     URL with very many versions is not ordered inside one task.
     """
     rows = history.select("source_url", "payload_sha256", "endpoint", *[c for c in NEWEST_ORDER if c != "payload_sha256"])
-    rows = rows.withColumn("__one", F.lit(1))
-    numbered = running_sum(rows, ["source_url"], NEWEST_ORDER, "__one", "version_number")
-    with_next = next_value(numbered, ["source_url"], NEWEST_ORDER, "source_observed_at", "valid_to")
-    with_next = next_value(with_next, ["source_url"], NEWEST_ORDER, "payload_sha256", "__next_sha")
+    rows = with_buckets(rows.withColumn("__one", F.lit(1)), ["source_url"], NEWEST_ORDER)
+    numbered = running_sum(rows, ["source_url"], NEWEST_ORDER, "__one", "version_number", bucketed=True)
+    nxt = numbered.withColumn("__me", F.struct("source_observed_at", "payload_sha256"))
+    with_next = next_value(nxt, ["source_url"], NEWEST_ORDER, "__me", "__next", bucketed=True).withColumns(
+        {"valid_to": F.col("__next.source_observed_at"), "__next_sha": F.col("__next.payload_sha256")}
+    )
     return with_next.select(
         "source_url",
         "payload_sha256",
