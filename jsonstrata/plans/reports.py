@@ -59,10 +59,10 @@ def resource_version_history(history: DataFrame) -> DataFrame:
     URL with very many versions is not ordered inside one task.
     """
     rows = history.select("source_url", "payload_sha256", "endpoint", *[c for c in NEWEST_ORDER if c != "payload_sha256"])
-    rows = with_buckets(rows.withColumn("__one", F.lit(1)), ["source_url"], NEWEST_ORDER)
-    numbered = running_sum(rows, ["source_url"], NEWEST_ORDER, "__one", "version_number", bucketed=True)
+    rows, hot = with_buckets(rows.withColumn("__one", F.lit(1)), ["source_url"], NEWEST_ORDER)
+    numbered = running_sum(rows, ["source_url"], NEWEST_ORDER, "__one", "version_number", bucketed=True, hot=hot)
     nxt = numbered.withColumn("__me", F.struct("source_observed_at", "payload_sha256"))
-    with_next = next_value(nxt, ["source_url"], NEWEST_ORDER, "__me", "__next", bucketed=True).withColumns(
+    with_next = next_value(nxt, ["source_url"], NEWEST_ORDER, "__me", "__next", bucketed=True, hot=hot).withColumns(
         {"valid_to": F.col("__next.source_observed_at"), "__next_sha": F.col("__next.payload_sha256")}
     )
     return with_next.select(
