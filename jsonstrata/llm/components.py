@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jsonstrata.llm.tables import stored
+from jsonstrata.llm.tables import discard, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = stored(_oriented(edges.select(F.col(a).alias("node"), F.col(b).alias("to"))), "components")
     state = _state(stars)
     while True:
-        stars = stored(_smaller_to_least(_larger_to_least(stars)), "components")
+        stars, old = stored(_smaller_to_least(_larger_to_least(stars)), "components"), stars
+        discard(old)
         state, before = _state(stars), state
         if state == before:
             break

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +25,9 @@ def schema_of(df: DataFrame, added: str, without: tuple[str, ...] = ("text",)) -
     return StructType([f for f in df.schema if f.name not in without] + added.fields)
 
 
+_written: dict[int, str] = {}
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
@@ -32,4 +36,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    found = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[id(found)] = path
+    weakref.finalize(found, _written.pop, id(found), None)
+    return found
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the files of a table that ``stored`` wrote in this process and nothing reads any more."""
+    path = _written.pop(id(df))
+    jvm = df.sparkSession.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
