@@ -89,9 +89,14 @@ def probe_is_strict_json(probe: Column, json_text) -> Column:
 
     An object that parsed cleanly is valid.  Anything else (a top-level array
     or scalar, or a malformed text) is settled by a full parse, which is rare.
+    The parsers stop at the end of the first document, so text after it is found
+    by reading the whole as the one element of an array.
     """
+    text = _col(json_text)
     clean_object = probe.isNotNull() & probe.getField("_corrupt_record").isNull()
-    return F.when(clean_object, F.lit(True)).otherwise(F.try_parse_json(_col(json_text)).isNotNull())
+    length = lambda end: F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
+    alone = F.coalesce((length("]") == 1) & (length(",0]") == 2), F.lit(False))
+    return alone & F.when(clean_object, F.lit(True)).otherwise(F.try_parse_json(text).isNotNull())
 
 
 def probe_string_field(probe: Column, field: str) -> Column:

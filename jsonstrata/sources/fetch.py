@@ -111,7 +111,7 @@ def fetch_one(
                 kind = exc.kind
             elif isinstance(exc, UnicodeDecodeError):
                 kind = "UnicodeDecodeError"
-            elif isinstance(exc, ValueError):
+            elif isinstance(exc, json.JSONDecodeError):
                 kind = "JSONDecodeError"
             else:
                 raise
@@ -130,7 +130,7 @@ def fetch_one(
 
 
 def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
+    raise json.JSONDecodeError("not JSON", name, 0)
 
 
 def fetch_resources(
@@ -158,7 +158,8 @@ def fetch_resources(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for rec in pdf.to_dict("records"):
+            # pandas marks missing values as NaN or NaT; the transport gets None.
+            for rec in pdf.astype(object).where(pdf.notna(), None).to_dict("records"):
                 ctx = {c: rec.get(c) for c in context_cols}
                 row = fetch_one(rec[url_col], ctx, transport, policy, sleep=sleep)
                 row.update(

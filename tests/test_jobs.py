@@ -29,6 +29,16 @@ def test_raw_load_is_idempotent(spark):
     assert failures == tables.log_failures(spark, base).count()
 
 
+def test_endpoints_loaded_one_by_one_log_every_failure(spark):
+    base = data_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="lake-")
+    for endpoint in ("pokemon", "move"):
+        jobs.ingest_raw(spark, Lakehouse(spark, base), root, tables.API_HOST, endpoints=[endpoint])
+    logged = spark.read.parquet(f"{root}/raw/failures")
+    want = tables.log_failures(spark, base).where(F.col("endpoint").isin("pokemon", "move"))
+    assert logged.count() == want.count() > 0
+
+
 def test_normalisation_rerun_changes_nothing(spark):
     base = data_dir("sf0.01")
     root = tempfile.mkdtemp(prefix="lake-")
