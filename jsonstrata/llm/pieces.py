@@ -135,7 +135,10 @@ class PieceCodec:
         if any(SPACE in text.lstrip(SPACE) for text in self.id):
             raise ValueError("models whose pieces span words are not supported")
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # Neighbours that stand together in no piece are never merged: words fall apart between them.
+        self.joined = {text[i : i + 2] for text in self.id for i in range(len(text) - 1)}
         self.word = functools.lru_cache(maxsize=CACHED_WORDS)(self._word)
+        self.part = functools.lru_cache(maxsize=CACHED_WORDS)(self._part)
 
     def _merge(self, word: str) -> list[str]:
         """Merge the best-scored neighbours, leftmost first among equals, until none is a piece."""
@@ -177,6 +180,12 @@ class PieceCodec:
 
     def _word(self, word: str) -> bytes:
         """For each piece of a word its id and how many normalised characters it covers, as 32-bit values."""
+        joined = self.joined
+        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in joined]
+        return b"".join([self.part(word[a:b]) for a, b in zip([0, *cuts], [*cuts, len(word)])])
+
+    def _part(self, word: str) -> bytes:
+        """The same for a stretch of a word that no merge leaves."""
         found = array("i")
         for part in self._merge(word):
             if part in self.id:
