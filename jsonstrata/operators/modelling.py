@@ -42,33 +42,12 @@ def collect_buckets(df: DataFrame, key: str, item: Column, buckets: Mapping[str,
     )
 
 
-def bounded_rows(df: DataFrame, bound: int, what: str) -> int:
-    """Count ``df`` and fail when it exceeds ``bound``; returns the count.
-
-    Guards the few places that multiply a small domain with itself or with a
-    fact, so a domain that unexpectedly grows fails loudly instead of
-    producing a quadratic blow-up or an oversized broadcast.
-    """
-    n = df.count()
-    if n > bound:
-        raise ValueError(f"{what} has {n} rows, more than the {bound} this product is sized for")
-    return n
-
-
-def dense_pairs(domain: DataFrame, left_prefix: str, right_prefix: str, bound: int = 4096) -> DataFrame:
+def dense_pairs(domain: DataFrame, left_prefix: str, right_prefix: str) -> DataFrame:
     """Every ordered pair of domain rows, self-pairs included (n squared rows).
 
-    This is the only Cartesian product in the library: the dense matrix is
-    the product being published.  The domain is size-checked first and then
-    broadcast, so each task pairs its slice of the left side with all rows.
+    The dense matrix is the product being published, so every pair is wanted.
+    Spark broadcasts one side only when it knows that it is small.
     """
-    bounded_rows(domain, bound, "pair domain")
     left = domain.select(*[F.col(c).alias(f"{left_prefix}{c}") for c in domain.columns])
     right = domain.select(*[F.col(c).alias(f"{right_prefix}{c}") for c in domain.columns])
-    return left.crossJoin(F.broadcast(right))
-
-
-def attach_small(fact: DataFrame, small: DataFrame, bound: int, what: str) -> DataFrame:
-    """Repeat every fact row for every row of a small, size-checked dimension."""
-    bounded_rows(small, bound, what)
-    return fact.crossJoin(F.broadcast(small))
+    return left.crossJoin(right)

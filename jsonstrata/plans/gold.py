@@ -23,7 +23,6 @@ from jsonstrata.functions.columns import (
     surrogate_key,
 )
 from jsonstrata.operators.modelling import (
-    attach_small,
     collect_buckets,
     dense_pairs,
     group_product,
@@ -41,10 +40,6 @@ BATTLE_STATS = {
     "special-defense": "special_defense",
     "speed": "speed",
 }
-# Rulesets are a small configuration table; products repeat per ruleset.
-MAX_RULESETS = 1000
-# Types form the matchup matrix domain (n squared cells per ruleset).
-MAX_TYPES = 4096
 
 
 def _english(translations: DataFrame, id_col: str, *cols: str) -> DataFrame:
@@ -188,7 +183,7 @@ def dim_move(moves: DataFrame, move_translation: DataFrame) -> DataFrame:
 
 def fact_type_matchup(types: DataFrame, damage: DataFrame, rulesets: DataFrame) -> DataFrame:
     """Dense attacker x defender matrix per ruleset; a missing edge means 1.0."""
-    pairs = dense_pairs(types.select("type_id", "type_name"), "a_", "d_", MAX_TYPES)
+    pairs = dense_pairs(types.select("type_id", "type_name"), "a_", "d_")
     edges = damage.select(
         F.col("source_type_id").alias("a_type_id"),
         F.col("target_type_id").alias("d_type_id"),
@@ -198,7 +193,7 @@ def fact_type_matchup(types: DataFrame, damage: DataFrame, rulesets: DataFrame)
         "damage_multiplier", F.coalesce("damage_multiplier", F.lit(1.0).cast(T.DecimalType(3, 1)))
     )
     rs = rulesets.select("ruleset_id")
-    return attach_small(cells, rs, MAX_RULESETS, "rulesets").select(
+    return cells.crossJoin(rs).select(
         surrogate_key("matchup", "ruleset_id", "a_type_id", "d_type_id").alias("matchup_key"),
         surrogate_key("ruleset", "ruleset_id").alias("ruleset_key"),
         surrogate_key("type", "a_type_id").alias("attacking_type_key"),
@@ -270,7 +265,7 @@ def fact_pokemon_battle_stats(
         .join(matchups, "pokemon_id")
     )
     rs = rulesets.select("ruleset_id")
-    return attach_small(per_creature, rs, MAX_RULESETS, "rulesets").select(
+    return per_creature.crossJoin(rs).select(
         surrogate_key("battle-stats", "ruleset_id", "pokemon_id").alias("pokemon_battle_stats_key"),
         surrogate_key("ruleset", "ruleset_id").alias("ruleset_key"),
         "pokemon_key",

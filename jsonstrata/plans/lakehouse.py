@@ -6,16 +6,17 @@ twice for a table returns the same plan object.
 
 Products read several normalised tables, and each of those reads the newest
 versions of one endpoint.  With ``materialize=True`` the newest versions of
-all endpoints the normalised tables read are computed in one job and written
-as a reliable checkpoint under the cluster's shared checkpoint folder.  That
-cuts the lineage (every table starts from the stored copy instead of
-re-running batch rules and version picking in each branch of the plan) and
+the endpoints that a product reads, and of no others, are computed in one job
+and written as a reliable checkpoint under the cluster's shared checkpoint
+folder.  That cuts the lineage (every table starts from the stored copy instead
+of re-running batch rules and version picking in each branch of the plan) and
 survives the loss of executors, unlike a cache.
 """
 
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,19 @@ from jsonstrata.plans import gold, raw, silver
 from jsonstrata.session import checkpoint_root, configure
 from jsonstrata.sources.tables import read_fetches, read_list_pages, read_rulesets
 
+# Endpoints whose newest versions each product reads.
+_CATALOG = {"pokemon", "pokemon-species", "ability", "type"}
+PRODUCT_ENDPOINTS = {
+    "dim_pokemon": _CATALOG,
+    "dim_ruleset": set(),
+    "dim_type": {"type"},
+    "dim_ability": {"ability"},
+    "dim_move": {"move"},
+    "fact_type_matchup": {"type"},
+    "fact_pokemon_battle_stats": _CATALOG,
+    "bridge_pokemon_move": _CATALOG | {"move"},
+}
+
 
 class Lakehouse:
     """Lazily built layers over the raw input tables in ``base_dir``."""
@@ -39,7 +53,7 @@ class Lakehouse:
         self.base_dir = base_dir
         self._history = history
         self._history_given = history is not None
-        self._newest: DataFrame | None = None
+        self._newest: dict[str, DataFrame] = {}
         self.materialize = materialize
         self._decoded: dict[str, DataFrame] = {}
         self._staged: dict[str, DataFrame] = {}
@@ -87,23 +101,22 @@ class Lakehouse:
         return self.history_carrying("payload_json", "source_observed_at")
 
     # ------------------------------------------------------------ normalised layer
-    @property
-    def newest(self) -> DataFrame:
-        """Newest version per URL of every endpoint the normalised tables read."""
+    def prepare(self, endpoints: Iterable[str]) -> None:
+        """Store the newest version per URL of those ``endpoints`` not stored yet, in one job."""
         with self._lock:
-            if self._newest is None:
-                newest = silver.newest_versions(self.payload_history, silver.ENDPOINTS)
-                if self.materialize:
-                    checkpoint_root(self.spark)
-                    newest = newest.checkpoint(eager=True)
-                self._newest = newest
-            return self._newest
+            missing = sorted(set(endpoints) - set(self._newest))
+            if self.materialize and missing:
+                checkpoint_root(self.spark)
+                newest = silver.newest_versions(self.payload_history, missing).checkpoint(eager=True)
+                self._newest.update(dict.fromkeys(missing, newest))
 
     def decoded(self, endpoint: str) -> DataFrame:
         with self._lock:
             if endpoint not in self._decoded:
                 if self.materialize:
-                    self._decoded[endpoint] = silver.decode_newest(self.newest, endpoint)
+                    if endpoint not in self._newest:
+                        self.prepare(silver.ENDPOINTS)
+                    self._decoded[endpoint] = silver.decode_newest(self._newest[endpoint], endpoint)
                 else:
                     self._decoded[endpoint] = silver.decoded_versions(self.payload_history, endpoint)
             return self._decoded[endpoint]
@@ -124,6 +137,7 @@ class Lakehouse:
     # ------------------------------------------------------------ products
     def gold(self, name: str) -> DataFrame:
         if name not in self._gold:
+            self.prepare(PRODUCT_ENDPOINTS[name])
             self._gold[name] = self._build_gold(name)
         return self._gold[name]
 

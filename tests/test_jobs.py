@@ -12,19 +12,25 @@ from jsonstrata.plans.lakehouse import Lakehouse
 from tests.conftest import data_dir, normalized
 
 
+def _inserted(spark, root):
+    ledger = jobs.read_ledger(spark, root, "ingestion_runs", jobs.INGESTION_LEDGER)
+    return {(r["run_id"], r["endpoint"]): r["inserted_count"] for r in jobs.current_ledger(ledger, ["run_id", "endpoint"]).collect()}
+
+
 def test_raw_load_is_idempotent(spark):
     base = data_dir("sf0.01")
     root = tempfile.mkdtemp(prefix="lake-")
     first = jobs.ingest_raw(spark, Lakehouse(spark, base), root, tables.API_HOST)
     n = first.count()
+    inserted = _inserted(spark, root)
     again = jobs.ingest_raw(spark, Lakehouse(spark, base), root, tables.API_HOST)
     assert again.count() == n  # the rerun stored nothing
     assert normalized(again.collect()) == normalized(tables.raw_history(spark, base).collect())
     ledger = jobs.current_ledger(jobs.read_ledger(spark, root, "ingestion_runs", jobs.INGESTION_LEDGER), ["run_id", "endpoint"])
     statuses = {r["status"] for r in ledger.collect()}
     assert "RUNNING" not in statuses and statuses <= {"SUCCESS", "PARTIAL", "FAILED"}
-    reruns = ledger.where(F.col("inserted_count") > 0).count()
-    assert reruns == 0  # the newest ledger rows are the rerun's, which inserted nothing
+    # The rerun's ledger rows keep the counts of what each batch stored.
+    assert _inserted(spark, root) == inserted and sum(inserted.values()) == n
     failures = spark.read.parquet(f"{root}/raw/failures").count()
     assert failures == tables.log_failures(spark, base).count()
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from jsonstrata import tables
+from jsonstrata.plans.lakehouse import PRODUCT_ENDPOINTS, Lakehouse
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
@@ -39,3 +40,10 @@ def test_endpoint_filter_and_columns_reach_the_scan(spark):
     assert scans
     for cols in scans:
         assert "etag" not in cols and "last_modified" not in cols and "error_message" not in cols, cols
+
+
+def test_products_store_only_the_endpoints_they_read(spark):
+    for product, endpoints in PRODUCT_ENDPOINTS.items():
+        lakehouse = Lakehouse(spark, data_dir("sf0.001"), materialize=True)
+        lakehouse.gold(product)
+        assert set(lakehouse._newest) == endpoints, product

@@ -43,6 +43,24 @@ def test_raw_stream_survives_restart_with_more_input(spark):
     _same(second.history().select(*HISTORY_COLS), tables.ingest_raw(spark, base).select(*HISTORY_COLS))
 
 
+def test_batches_split_over_files_are_stored_whole(spark):
+    """Rows of one batch that arrive long apart, and a stop between storing and refreshing, lose nothing."""
+    base = data_dir("sf0.001")
+    folder, root = tempfile.mkdtemp(prefix="split-input-"), tempfile.mkdtemp(prefix="split-state-")
+    for name, parts in (("responses", 3), ("lookup_responses", 2)):
+        table = spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+        table.repartition(parts).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    loader = RawHistoryStream(spark, root)
+    loader.start(fetch_stream(spark, folder)).awaitTermination()
+    loader.settle()
+    want = tables.raw_history(spark, base)
+    _same(loader.history().select(*HISTORY_COLS), want.select(*HISTORY_COLS))
+    shutil.rmtree(loader.latest_path)  # as if stopped before the newest versions were written
+    loader.settle()
+    assert loader.latest().count() == want.select("source_url").distinct().count()
+    assert loader.history().count() == want.count()
+
+
 def test_latest_version_stream(spark):
     base = data_dir("sf0.01")
     h = Lakehouse(spark, base).history
