@@ -26,8 +26,8 @@ from jsonstrata.llm.tables import read_table
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 NEVER = float("inf")
-CACHED_WORDS = 1 << 19
-ROWS_PER_BATCH = 512
+CACHED_WORDS = 1 << 18
+ROWS_PER_BATCH = 256
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -239,13 +239,17 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, np.concatenate(values).astype("i4"))
 
 
-def encode_texts(df: DataFrame, model_file: str, key: str = "doc_id") -> DataFrame:
+def encode_texts(df: DataFrame, model_file: str, key: str = "doc_id", decode: bool = False) -> DataFrame:
     """``key, ids, starts, ends``: the pieces of every whole ``text`` and their source bytes.
 
     A NULL or empty text has the end id alone.  Repeated rows stay repeated.
+    With ``decode``, ``decoded`` holds the text that the ids decode to, found in
+    the same pass, so that ids need not be sent to Python again.
     """
     with open(model_file, "rb") as f:
         model = f.read()
+    kind = df.schema[key].dataType.simpleString()
+    schema = f"{key} {kind}, ids array<int>, starts array<int>, ends array<int>" + ", decoded string" * decode
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
@@ -253,12 +257,14 @@ def encode_texts(df: DataFrame, model_file: str, key: str = "doc_id") -> DataFra
             for at in range(0, len(batch), ROWS_PER_BATCH):
                 part = batch.slice(at, ROWS_PER_BATCH)
                 coded = [codec.encode(text.as_py() or "") for text in part.column(1)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(_lists(list(values)) for values in zip(*coded))], names=[key, "ids", "starts", "ends"]
-                )
+                columns = [part.column(0), *(_lists(list(values)) for values in zip(*coded))]
+                names = [key, "ids", "starts", "ends"]
+                if decode:
+                    columns.append(pa.array([codec.decode(ids.tolist()) for ids, _, _ in coded], pa.string()))
+                    names.append("decoded")
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    kind = df.schema[key].dataType.simpleString()
-    return df.select(key, F.col("text").cast("string")).mapInArrow(run, f"{key} {kind}, ids array<int>, starts array<int>, ends array<int>")
+    return df.select(key, F.col("text").cast("string")).mapInArrow(run, schema)
 
 
 def decode_texts(df: DataFrame, model_file: str) -> DataFrame:
@@ -277,7 +283,7 @@ def decode_texts(df: DataFrame, model_file: str) -> DataFrame:
 def piece_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count, digest of the ids and digest of the decoded text of every document."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = decode_texts(encode_texts(read_table(spark, base_dir, "documents"), model), model)
+    coded = encode_texts(read_table(spark, base_dir, "documents"), model, decode=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

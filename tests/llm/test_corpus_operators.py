@@ -103,6 +103,7 @@ def test_pieces_equal_the_library(docs):
     model = tokenizer("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     got = pieces.decode_texts(pieces.encode_texts(docs, model), model).collect()
+    assert sorted(map(str, got)) == sorted(map(str, pieces.encode_texts(docs, model, decode=True).collect()))
     want = {str(i): (library.encode(t or "", add_eos=True), t or "") for i, t in ROWS}
     for r in got:
         ids, text = want[str(r.doc_id)]
