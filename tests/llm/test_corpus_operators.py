@@ -152,6 +152,16 @@ def test_lines(spark):
     assert [got[i].n_removed for i in (1, 2, 3, 4, 5)] == [0, 1, 0, 1, 0]
 
 
+def test_lines_of_long_and_repeated_texts(spark):
+    many = [prose(seed, 12) for seed in range(20, 320)]
+    rows = [(1, "\n".join(many)), (2, "\n".join(["short", *many[::2], prose(400, 12)])), (3, "short\n" + prose(401, 12))]
+    rows += [rows[-1], (None, many[7])]
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id", "n_removed").collect()
+    # The row without an id sorts first, so its line stays there and leaves document 1.
+    assert [(r.doc_id, r.n_lines, r.n_removed) for r in got] == [(None, 1, 0), (1, 300, 1), (2, 152, 150), (3, 2, 0), (3, 2, 1)]
+    assert [r.text for r in got][2:] == ["short\n" + prose(400, 12), rows[2][1], "short"]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7), (200, 150), (200, 151)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
