@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jsonstrata.functions.columns import collapse_breaks, first_match, scale_unit, url_id
+from jsonstrata.functions.columns import collapse_breaks, first_match, probe_string_field, scale_unit, url_id
 from jsonstrata.operators.quality import check_table, flag_duplicate_keys
 from jsonstrata.operators.reshape import filter_locale, link_columns
 from jsonstrata.operators.validation import Rule, in_range, non_negative, required, validate
@@ -80,13 +80,26 @@ def newest_versions(history: DataFrame, endpoint: str | Sequence[str]) -> DataFr
     return latest_per_key(rows, ["source_url"], NEWEST_ORDER)
 
 
+def with_payload(rows: DataFrame, endpoint: str) -> DataFrame:
+    """Add ``payload``: the body in ``payload_json`` parsed under the contract of ``endpoint``.
+
+    A field of another JSON type than its contract names reads NULL.  The JSON reader
+    turns numbers and objects into text where a string is asked for, so the
+    resource's name is read with its type and kept only when it is a string.
+    """
+    contract = T.StructType.fromDDL(CONTRACTS[endpoint])
+    typed = T.StructType([T.StructField(f.name, T.VariantType() if f.name == "name" else f.dataType) for f in contract])
+    parsed = rows.withColumn("payload", F.from_json("payload_json", typed))
+    return parsed.withColumn("payload", F.col("payload").withField("name", probe_string_field(F.col("payload"), "name")))
+
+
 def decode_newest(newest: DataFrame, endpoint: str) -> DataFrame:
     """Parse the newest versions of ``endpoint`` under its contract.
 
     Columns: ``payload`` (struct) and the three lineage columns.
     """
-    return newest.where(F.col("endpoint") == endpoint).select(
-        F.from_json("payload_json", CONTRACTS[endpoint]).alias("payload"),
+    return with_payload(newest.where(F.col("endpoint") == endpoint), endpoint).select(
+        "payload",
         "source_url",
         F.col("payload_sha256").alias("source_payload_sha256"),
         "source_observed_at",

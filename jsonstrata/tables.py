@@ -268,21 +268,21 @@ def normalize_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the normalisation job into a new lakehouse folder; returns its ledger rows."""
     from jsonstrata.plans import jobs
 
-    return jobs.normalize_all(spark, _shared(spark, base_dir), _job_root(spark, "lakehouse"))
+    return jobs.normalize_all(spark, _shared(spark, base_dir), _job_root(spark, "lakehouse"), raise_failures=False)
 
 
 def publish_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the catalog publication job into a new lakehouse folder; returns its gate row."""
     from jsonstrata.plans import jobs
 
-    return jobs.publish_catalog(spark, _shared(spark, base_dir), _job_root(spark, "lakehouse"))
+    return jobs.publish_catalog(spark, _shared(spark, base_dir), _job_root(spark, "lakehouse"), raise_failures=False)
 
 
 def publish_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the battle publication job into a new lakehouse folder; returns its gate rows."""
     from jsonstrata.plans import jobs
 
-    return jobs.publish_marts(spark, _shared(spark, base_dir), _job_root(spark, "lakehouse"))
+    return jobs.publish_marts(spark, _shared(spark, base_dir), _job_root(spark, "lakehouse"), raise_failures=False)
 
 
 # ---------------------------------------------------------------- streams
