@@ -83,9 +83,9 @@ def newest_versions(history: DataFrame, endpoint: str | Sequence[str]) -> DataFr
 def with_payload(rows: DataFrame, endpoint: str) -> DataFrame:
     """Add ``payload``: the body in ``payload_json`` parsed under the contract of ``endpoint``.
 
-    A field of another JSON type than its contract names reads NULL.  The JSON reader
-    turns numbers and objects into text where a string is asked for, so the
-    resource's name is read with its type and kept only when it is a string.
+    A number, flag, list or structure given as another JSON type reads NULL.  Where
+    text is asked for, the JSON reader turns numbers and objects into text; the
+    resource's name is therefore read with its type and kept only when it is a string.
     """
     contract = T.StructType.fromDDL(CONTRACTS[endpoint])
     typed = T.StructType([T.StructField(f.name, T.VariantType() if f.name == "name" else f.dataType) for f in contract])
