@@ -162,6 +162,14 @@ def test_lines_of_long_and_repeated_texts(spark):
     assert [r.text for r in got][2:] == ["short\n" + prose(400, 12), rows[2][1], "short"]
 
 
+def test_near_copies_among_unlike_lines_with_a_common_opening(spark):
+    opening = "every one of these many lines opens with the same few words and goes on with "
+    own = [opening + prose(seed, 14) for seed in range(500, 580)]
+    rows = [(1, "\n".join(own)), (2, "\n".join(line + " too" for line in own))]
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+    assert [(r.n_lines, r.n_removed) for r in got] == [(80, 0), (80, 80)]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7), (200, 150), (200, 151)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
