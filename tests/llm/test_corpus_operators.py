@@ -148,8 +148,8 @@ def test_lines(spark):
     line = "the same boiler plate line that many documents share with each other every day"
     rows = [(1, f"{line}\nown text one is here"), (2, f"{line}!\nshort\nshort"), (3, None), (4, line), (5, "")]
     got = {r.doc_id: r for r in lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got[1].text == rows[0][1] and got[2].text == "short\nshort" and got[3].text is None and got[4].text == ""
-    assert [got[i].n_removed for i in (1, 2, 3, 4, 5)] == [0, 1, 0, 1, 0]
+    assert got[1].text == rows[0][1] and got[2].text == "short" and got[3].text is None and got[4].text == ""
+    assert [got[i].n_removed for i in (1, 2, 3, 4, 5)] == [0, 2, 0, 1, 0]
 
 
 def test_lines_of_long_and_repeated_texts(spark):
@@ -158,8 +158,14 @@ def test_lines_of_long_and_repeated_texts(spark):
     rows += [rows[-1], (None, many[7])]
     got = lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id", "n_removed").collect()
     # The row without an id sorts first, so its line stays there and leaves document 1.
-    assert [(r.doc_id, r.n_lines, r.n_removed) for r in got] == [(None, 1, 0), (1, 300, 1), (2, 152, 150), (3, 2, 0), (3, 2, 1)]
-    assert [r.text for r in got][2:] == ["short\n" + prose(400, 12), rows[2][1], "short"]
+    assert [(r.doc_id, r.n_lines, r.n_removed) for r in got] == [(None, 1, 0), (1, 300, 1), (2, 152, 150), (3, 2, 1), (3, 2, 2)]
+    assert [r.text for r in got][2:] == ["short\n" + prose(400, 12), prose(401, 12), ""]
+
+
+def test_short_lines_go_as_exact_copies_and_blank_ones_stay(spark):
+    rows = [(1, "Share this\n\nRead more"), (2, "Share this\n\n \nRead more!"), (3, "Read more\r\n\r")]
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed) for r in got] == [(rows[0][1], 0), ("\n \nRead more!", 1), (rows[2][1], 0)]
 
 
 def test_near_copies_among_unlike_lines_with_a_common_opening(spark):
