@@ -176,6 +176,12 @@ def test_near_copies_among_unlike_lines_with_a_common_opening(spark):
     assert [(r.n_lines, r.n_removed) for r in got] == [(80, 0), (80, 80)]
 
 
+def test_lines_that_differ_late_in_a_long_word_stay(spark):
+    rows = [(1, "https://www.example.org/first/page"), (2, "https://www.example.org/other-things"), (3, "Undenlichpfge ielich von."), (4, "Undenlichpfge schach.")]
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [text for _, text in rows]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7), (200, 150), (200, 151)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
