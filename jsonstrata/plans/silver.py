@@ -80,16 +80,18 @@ def newest_versions(history: DataFrame, endpoint: str | Sequence[str]) -> DataFr
     return latest_per_key(rows, ["source_url"], NEWEST_ORDER)
 
 
-def with_payload(rows: DataFrame, endpoint: str) -> DataFrame:
-    """Add ``payload``: the body in ``payload_json`` parsed under the contract of ``endpoint``.
+def with_payload(rows: DataFrame, endpoint: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """Add ``payload``: the body in ``payload_json`` parsed under the contract of ``endpoint``, or only some of its ``fields``.
 
     A number, flag, list or structure given as another JSON type reads NULL.  Where
     text is asked for, the JSON reader turns numbers and objects into text; the
     resource's name is therefore read with its type and kept only when it is a string.
     """
-    contract = T.StructType.fromDDL(CONTRACTS[endpoint])
+    contract = [f for f in T.StructType.fromDDL(CONTRACTS[endpoint]) if fields is None or f.name in fields]
     typed = T.StructType([T.StructField(f.name, T.VariantType() if f.name == "name" else f.dataType) for f in contract])
     parsed = rows.withColumn("payload", F.from_json("payload_json", typed))
+    if "name" not in typed.names:
+        return parsed
     return parsed.withColumn("payload", F.col("payload").withField("name", probe_string_field(F.col("payload"), "name")))
 
 

@@ -59,6 +59,19 @@ RULESET_SCHEMA = T.StructType(
     ]
 )
 
+# Recorded battles between two creatures.
+BATTLE_SCHEMA = T.StructType(
+    [
+        T.StructField("battle_id", T.LongType()),
+        T.StructField("fought_at", T.TimestampType()),
+        T.StructField("ruleset_id", T.StringType()),
+        T.StructField("first_pokemon_id", T.LongType()),
+        T.StructField("second_pokemon_id", T.LongType()),
+        T.StructField("first_won", T.BooleanType()),
+        T.StructField("turn_count", T.IntegerType()),
+    ]
+)
+
 # Responses of the detail endpoints (grows with the number of resources) and of
 # the small shared lookup endpoints; both have the fetch layout above.
 FETCH_TABLES = ("responses", "lookup_responses")
@@ -89,3 +102,7 @@ def read_list_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_rulesets(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "rulesets", RULESET_SCHEMA)
+
+
+def read_battles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "battles", BATTLE_SCHEMA)

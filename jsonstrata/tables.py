@@ -12,9 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jsonstrata.plans import gold, listing, raw, reports, silver
+from jsonstrata.plans import battles, changes, counters, gold, listing, raw, reports, silver
 from jsonstrata.plans.integrity import check_integrity as _check_integrity
 from jsonstrata.plans.lakehouse import Lakehouse
+from jsonstrata.sources.tables import read_battles
 
 # Host every detail URL must be on; others are listed but never fetched.
 API_HOST = "dexapi.example.test"
@@ -126,6 +127,11 @@ def payload_key_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.payload_key_drift(_lh(spark, base_dir).payload_history)
 
 
+def payload_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields that each new version of a resource really changed."""
+    return changes.payload_field_changes(_lh(spark, base_dir).payload_history)
+
+
 def distinct_resources_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.distinct_resources_approx(_lh(spark, base_dir).fetches)
 
@@ -253,9 +259,9 @@ def evolution_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def type_matchup_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    from jsonstrata.plans.lineage import type_matchup_changes as changes
+    from jsonstrata.plans.lineage import type_matchup_changes as matchup_changes
 
-    return changes(_lh(spark, base_dir).payload_history)
+    return matchup_changes(_lh(spark, base_dir).payload_history)
 
 
 def _job_root(spark: SparkSession, name: str) -> str:
@@ -285,6 +291,37 @@ def publish_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.publish_marts(spark, _shared(spark, base_dir), _job_root(spark, "lakehouse"), raise_failures=False)
 
 
+# ---------------------------------------------------------------- battles
+
+
+def _stored_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw history with bodies, computed lazily; readers store what they need of it."""
+    from jsonstrata.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return _lh(spark, base_dir).payload_history
+
+
+def battle_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decided battles with both creatures' stats and type advantage as known when they were fought."""
+    return battles.battle_features(_stored_history(spark, base_dir), read_battles(spark, base_dir))
+
+
+def battle_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every decided battle with the chance of the first creature, learned from earlier battles."""
+    from jsonstrata.plans.outcomes import battle_outcomes
+
+    return battle_outcomes(battle_features(spark, base_dir))
+
+
+def creature_counters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each creature and ruleset, the ten others whose best available move hits it hardest."""
+    lh = _shared(spark, base_dir)
+    return counters.creature_counters(
+        lh.gold("bridge_pokemon_move"), lh.gold("fact_pokemon_battle_stats"), lh.silver("pokemon_type"), lh.silver("type_damage_relation")
+    )
+
+
 # ---------------------------------------------------------------- streams
 
 # The resource a watcher polls on its own; its body changes raise alerts.
