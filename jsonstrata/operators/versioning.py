@@ -4,6 +4,10 @@
 leading fields are the ordering columns.  Unlike a ``row_number`` window this
 aggregates partially on the map side, so a key holding a large share of the
 rows (a resource polled over and over) never lands whole in one task.
+
+Such a ``max`` sorts everything it carries.  Wide columns such as bodies are therefore
+left out while versions are picked, and fetched afterwards for the picked rows only
+(:func:`fetch_late`).
 """
 
 from __future__ import annotations
@@ -42,6 +46,14 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return _pick(df, keys, order, newest=False)
 
 
+def fetch_late(picked: DataFrame, rows: DataFrame, keys: Sequence[str], wide: Sequence[str]) -> DataFrame:
+    """Add the ``wide`` columns of ``rows`` to the rows picked from them without these columns.
+
+    ``keys`` must tell the rows apart.
+    """
+    return picked.join(rows.select(*keys, *wide), list(keys))
+
+
 def append_new_versions(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` whose key is not in ``history`` yet (what an append stores)."""
     return batch.join(history.select(*keys), list(keys), "left_anti")

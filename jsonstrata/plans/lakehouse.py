@@ -107,9 +107,22 @@ class Lakehouse:
             missing = sorted(set(endpoints) - set(self._newest))
             if self.materialize and missing:
                 checkpoint_root(self.spark)
-                newest = silver.newest_versions(self.payload_history, missing).checkpoint(eager=True)
+                newest = self._newest_versions(missing).checkpoint(eager=True)
                 self._newest.update(dict.fromkeys(missing, newest))
 
+    def _newest_versions(self, endpoints: list[str]) -> DataFrame:
+        """Newest version per URL; only the bodies of these leave the fetch tables."""
+        if self._history_given:
+            return silver.newest_versions(self.history, endpoints)
+        return silver.newest_versions(self.history_carrying("source_observed_at"), endpoints, self.success)
+
+    @property
+    def newest(self) -> DataFrame:
+        """Newest stored version of every URL with its body."""
+        if self._history_given:
+            return silver.newest_versions(self.history)
+        return silver.newest_versions(self.history_carrying("source_observed_at"), bodies=self.success)
+
     def decoded(self, endpoint: str) -> DataFrame:
         with self._lock:
             if endpoint not in self._decoded:
@@ -118,7 +131,7 @@ class Lakehouse:
                         self.prepare(silver.ENDPOINTS)
                     self._decoded[endpoint] = silver.decode_newest(self._newest[endpoint], endpoint)
                 else:
-                    self._decoded[endpoint] = silver.decoded_versions(self.payload_history, endpoint)
+                    self._decoded[endpoint] = silver.decode_newest(self._newest_versions([endpoint]), endpoint)
             return self._decoded[endpoint]
 
     def staged(self, name: str) -> DataFrame:

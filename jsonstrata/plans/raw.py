@@ -26,7 +26,7 @@ from jsonstrata.functions.columns import (
     url_id,
     utf8_length,
 )
-from jsonstrata.operators.versioning import first_per_key
+from jsonstrata.operators.versioning import fetch_late, first_per_key
 
 BATCH_KEYS = ["run_id", "endpoint"]
 VERSION_KEYS = ["source_url", "payload_sha256"]
@@ -164,8 +164,8 @@ def stored_versions(success: DataFrame, checks: DataFrame, carry: list[str] | No
     ``success`` comes from :func:`successful_fetches` and ``checks`` from
     :func:`batch_checks`.  Rows of accepted batches are reduced to one row per
     version with a grouped ``min`` over ``(run_started_at, run_id, ...)``,
-    which combines partially on the map side: a body fetched unchanged many
-    times is reduced before it is shuffled.  The endpoint is part of the
+    which combines partially on the map side.  Bodies stay out of it and are
+    fetched for the stored versions only.  The endpoint is part of the
     grouping (a URL belongs to one endpoint), so a filter on it reaches the
     scan.
 
@@ -175,10 +175,14 @@ def stored_versions(success: DataFrame, checks: DataFrame, carry: list[str] | No
     """
     carry = VERSION_PAYLOAD if carry is None else [c for c in VERSION_PAYLOAD if c in carry]
     accepted = checks.where("passed").select(*BATCH_KEYS)
+    late = carry if "payload_json" in carry else []
     rows = success.join(accepted, BATCH_KEYS, "left_semi").select(
-        "endpoint", "source_url", "payload_sha256", "run_started_at", "run_id", *carry
+        "endpoint", "source_url", "payload_sha256", "run_started_at", "run_id", *[c for c in carry if c not in late]
     )
     first = first_per_key(rows, ["endpoint", *VERSION_KEYS], ["run_started_at", "run_id"])
+    if late:
+        # An accepted batch holds a version once, so its run tells the rows of a version apart.
+        first = fetch_late(first, success, [*BATCH_KEYS, *VERSION_KEYS], late)
     out = {
         "endpoint": F.col("endpoint"),
         "resource_id": url_id("source_url"),

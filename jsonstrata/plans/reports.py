@@ -89,13 +89,8 @@ def latest_state_as_of(history: DataFrame, instant: dt.datetime = DEFAULT_AS_OF)
     )
 
 
-def duplicate_id_urls(history: DataFrame) -> DataFrame:
-    """Payload ids carried by the newest versions of more than one URL of an endpoint."""
-    newest = latest_per_key(
-        history.select("endpoint", "source_url", "payload_json", "payload_sha256", "source_observed_at", "ingested_at"),
-        ["source_url"],
-        NEWEST_ORDER,
-    )
+def duplicate_id_urls(newest: DataFrame) -> DataFrame:
+    """Payload ids carried by the ``newest`` versions of more than one URL of an endpoint."""
     idv = F.from_json("payload_json", "id VARIANT").getField("id")
     is_int = F.schema_of_variant(idv).isin("TINYINT", "SMALLINT", "INT", "BIGINT")
     ids = newest.select("endpoint", "source_url", F.when(is_int, F.variant_get(idv, "$", "bigint")).alias("id"))
@@ -107,16 +102,12 @@ def duplicate_id_urls(history: DataFrame) -> DataFrame:
     )
 
 
-def localized_text_coverage(history: DataFrame) -> DataFrame:
+def localized_text_coverage(newest: DataFrame) -> DataFrame:
     """Per endpoint and language: current resources with a name in it, and name entries."""
-    endpoints = history.select("endpoint").distinct()
-    rows = history.select("endpoint", "source_url", "payload_json", "payload_sha256", "source_observed_at", "ingested_at")
-    newest = latest_per_key(rows, ["source_url"], NEWEST_ORDER)
     names = F.from_json("payload_json", "names ARRAY<STRUCT<language: STRUCT<name: STRING>>>").getField("names")
     entries = newest.select("endpoint", "source_url", F.explode(names).alias("n")).select(
         "endpoint", "source_url", F.col("n.language.name").alias("language_code")
     )
-    del endpoints
     return (
         entries.where(F.col("language_code").isNotNull())
         .groupBy("endpoint", "language_code")

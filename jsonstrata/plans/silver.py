@@ -23,7 +23,7 @@ from jsonstrata.functions.columns import collapse_breaks, first_match, probe_str
 from jsonstrata.operators.quality import check_table, flag_duplicate_keys
 from jsonstrata.operators.reshape import filter_locale, link_columns
 from jsonstrata.operators.validation import Rule, in_range, non_negative, required, validate
-from jsonstrata.operators.versioning import latest_per_key
+from jsonstrata.operators.versioning import fetch_late, latest_per_key
 
 LOCALE = "en"
 LINEAGE = ["source_url", "source_payload_sha256", "source_observed_at"]
@@ -71,28 +71,44 @@ CONTRACTS = {
 }
 
 
-def newest_versions(history: DataFrame, endpoint: str | Sequence[str]) -> DataFrame:
-    """Newest stored version of each URL of one or several endpoints (narrow columns only)."""
-    endpoints = [endpoint] if isinstance(endpoint, str) else list(endpoint)
-    rows = history.where(F.col("endpoint").isin(endpoints)).select(
-        "endpoint", "source_url", "payload_json", "payload_sha256", "source_observed_at", "ingested_at"
-    )
-    return latest_per_key(rows, ["source_url"], NEWEST_ORDER)
+def newest_versions(
+    history: DataFrame, endpoint: str | Sequence[str] | None = None, bodies: DataFrame | None = None
+) -> DataFrame:
+    """Newest stored version of each URL, of one, several or all endpoints, with its body.
+
+    Versions are picked by their narrow columns.  ``bodies`` holds the payloads by run,
+    URL and hash where ``history`` comes without them.
+    """
+    narrow = history.select("endpoint", "source_url", "payload_sha256", "source_observed_at", "ingested_at", "run_id")
+    bodies = history if bodies is None else bodies
+    if endpoint is not None:
+        wanted = F.col("endpoint").isin([endpoint] if isinstance(endpoint, str) else list(endpoint))
+        narrow, bodies = narrow.where(wanted), bodies.where(wanted)
+    newest = latest_per_key(narrow, ["source_url"], NEWEST_ORDER)
+    return fetch_late(newest, bodies, ["endpoint", "run_id", "source_url", "payload_sha256"], ["payload_json"]).drop("run_id")
 
 
 def with_payload(rows: DataFrame, endpoint: str, fields: Sequence[str] | None = None) -> DataFrame:
     """Add ``payload``: the body in ``payload_json`` parsed under the contract of ``endpoint``, or only some of its ``fields``.
 
     A number, flag, list or structure given as another JSON type reads NULL.  Where
-    text is asked for, the JSON reader turns numbers and objects into text; the
-    resource's name is therefore read with its type and kept only when it is a string.
+    text is asked for, the JSON reader turns numbers and objects into text; the names of
+    the resource and of the resources it links to are therefore read with their type
+    and kept only when they are strings.
     """
     contract = [f for f in T.StructType.fromDDL(CONTRACTS[endpoint]) if fields is None or f.name in fields]
-    typed = T.StructType([T.StructField(f.name, T.VariantType() if f.name == "name" else f.dataType) for f in contract])
-    parsed = rows.withColumn("payload", F.from_json("payload_json", typed))
-    if "name" not in typed.names:
-        return parsed
-    return parsed.withColumn("payload", F.col("payload").withField("name", probe_string_field(F.col("payload"), "name")))
+    link = T.StructType.fromDDL(f"link {_LINK}")[0].dataType
+    typed_link = T.StructType([T.StructField(f.name, T.VariantType() if f.name == "name" else f.dataType) for f in link])
+    typed = {f.name: T.VariantType() if f.name == "name" else typed_link if f.dataType == link else f.dataType for f in contract}
+    payload = F.from_json("payload_json", T.StructType([T.StructField(n, t) for n, t in typed.items()]))
+    parsed = rows.withColumn("payload", payload)
+    payload = F.col("payload")
+    for name, kind in typed.items():
+        if name == "name":
+            payload = payload.withField(name, probe_string_field(F.col("payload"), name))
+        elif kind == typed_link:
+            payload = payload.withField(f"{name}.name", probe_string_field(F.col(f"payload.{name}"), "name"))
+    return parsed.withColumn("payload", payload)
 
 
 def decode_newest(newest: DataFrame, endpoint: str) -> DataFrame:
@@ -108,11 +124,6 @@ def decode_newest(newest: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
-def decoded_versions(history: DataFrame, endpoint: str) -> DataFrame:
-    """Newest versions of ``endpoint`` with the payload parsed under its contract."""
-    return decode_newest(newest_versions(history, endpoint), endpoint)
-
-
 def _p(path: str) -> Column:
     return F.col(f"payload.{path}")
 
@@ -584,12 +595,6 @@ def quarantined(spec: TableSpec, staged_rows: DataFrame) -> DataFrame:
     )
 
 
-def build_table(history: DataFrame, name: str) -> DataFrame:
-    """One published normalised table from the raw history."""
-    spec = SPECS[name]
-    return published(spec, staged(spec, decoded_versions(history, spec.endpoint)))
-
-
 def gate(spec: TableSpec, table: DataFrame) -> DataFrame:
     """Gate counts of a published table: technical NULLs, range breaches, duplicates."""
     return check_table(table, spec.required, spec.range_broken(), spec.key, spec.duplicates)

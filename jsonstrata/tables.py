@@ -116,11 +116,11 @@ def stale_resources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_id_urls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.duplicate_id_urls(_lh(spark, base_dir).payload_history)
+    return reports.duplicate_id_urls(_lh(spark, base_dir).newest)
 
 
 def localized_text_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.localized_text_coverage(_lh(spark, base_dir).payload_history)
+    return reports.localized_text_coverage(_lh(spark, base_dir).newest)
 
 
 def payload_key_drift(spark: SparkSession, base_dir: str) -> DataFrame:

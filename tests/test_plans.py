@@ -47,3 +47,10 @@ def test_products_store_only_the_endpoints_they_read(spark):
         lakehouse = Lakehouse(spark, data_dir("sf0.001"), materialize=True)
         lakehouse.gold(product)
         assert set(lakehouse._newest) == endpoints, product
+
+
+@pytest.mark.parametrize("name", ["silver_pokemon", "silver_move_translation", "duplicate_id_urls", "ingest_raw_history"])
+def test_versions_are_picked_without_their_bodies(spark, name):
+    build = tables.raw_history if name == "ingest_raw_history" else getattr(tables, name)
+    aggregates = re.findall(r"Aggregate\(.*", _plan(build(spark, data_dir("sf0.001"))))
+    assert aggregates and not any("payload_json" in re.sub(r"sha2\([^)]*\)", "", a) for a in aggregates)

@@ -82,3 +82,14 @@ def test_a_name_of_another_type_is_no_name(spark, name):
     lakehouse = world(spark, name=name)
     assert lakehouse.silver("pokemon").count() == 0
     assert [r["validation_errors"] for r in lakehouse.quarantine("pokemon").select("validation_errors").collect()] == ["null_pokemon_name"]
+
+
+@pytest.mark.parametrize("name", [5, {"text": "kind"}, ["kind"], False])
+def test_a_link_name_of_another_type_reads_null(spark, name):
+    odd = {"name": name, "url": link("type", 2)["url"]}
+    species = fetch("pokemon", 1, creature(1, species=odd))
+    move = fetch("move", 9, {"id": 9, "name": "move-9", "priority": 0, "type": odd, "damage_class": odd, "generation": link("generation", 1)})
+    lakehouse = Lakehouse(spark, write_inputs(spark, [species, move]))
+    assert [tuple(r) for r in lakehouse.silver("pokemon").select("species_id", "species_name").collect()] == [(2, None)]
+    columns = ["type_id", "type_name", "damage_class_id", "damage_class_name", "generation_name"]
+    assert [tuple(r) for r in lakehouse.silver("move").select(*columns).collect()] == [(2, None, 2, None, "generation-1")]
