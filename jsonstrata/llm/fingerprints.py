@@ -96,7 +96,7 @@ def with_next_row(rows: DataFrame, order: str, payload: str, prepare: Callable[[
     edge = placed.join(F.broadcast(tops), "_range").where(F.col(order).eqNullSafe(F.col("_top")))
     heads = prepare(edge).groupBy("_range").agg(F.min(payload).alias("_head"))
     before = dict(zip([*ranges[1:], *ranges[:1]], ranges))
-    names = F.create_map(*[F.lit(v) for pair in before.items() for v in pair]) if before else F.create_map()
+    names = F.create_map(*[F.lit(v) for pair in before.items() for v in pair]) if before else F.create_map().cast("map<int,int>")
     heads = heads.select(names[F.col("_range")].alias("_range"), "_head")
     return linked.join(heads, "_range", "left").withColumn("next", F.coalesce("next", "_head")).drop("_head", "_range")
 

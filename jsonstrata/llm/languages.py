@@ -73,7 +73,10 @@ def fit(sets: np.ndarray, languages: list[str]) -> LanguageModel:
 
 
 def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``docs`` (``doc_id, text, lang``): at most ``per_language`` documents of each language."""
+    """Learn from ``docs`` (``doc_id, text, lang``): at most ``per_language`` documents of each language.
+
+    Without any labelled text the model knows no language.
+    """
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +86,7 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Language
     sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), per_language)
     rows = sample.where("text is not null").mapInArrow(sets, "label string, grams binary").collect()
     if not rows:
-        raise ValueError("there is no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((1, BUCKETS), bool), np.zeros((1, 1), np.float32))
     rows.sort()
     order = np.random.default_rng(7).permutation(len(rows))
     grams = np.stack([np.unpackbits(np.frombuffer(rows[i]["grams"], np.uint8)) for i in order]).astype(np.float32)
@@ -93,7 +96,7 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Language
 def identify_languages(df: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) for every whole ``text``.
 
-    A NULL text or one without letters is ``und`` with score 0.  The text itself is
+    A NULL text or one without letters is ``und`` with score 0, as is every text if the model knows no language.  The text itself is
     dropped, and columns named like the results are replaced.
     """
     names = np.array([*model.languages, UNDETERMINED])
@@ -105,7 +108,7 @@ def identify_languages(df: DataFrame, model: LanguageModel) -> DataFrame:
                 texts = [t or "" for t in part.column(part.num_columns - 1).to_pylist()]
                 scores = np.clip(model.scores(np.stack([ngram_set(t) for t in texts])), 0, 1) + 1e-6
                 best, share = scores.argmax(axis=1), scores.max(axis=1) / scores.sum(axis=1)
-                blank = np.array([not _LETTER.search(t) for t in texts])
+                blank = np.array([not model.languages or not _LETTER.search(t) for t in texts])
                 best[blank], share[blank] = len(names) - 1, 0
                 found = [pa.array(names[best].tolist(), pa.string()), pa.array(share.astype(np.float64))]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *found], names=[*part.schema.names[:-1], "lang_pred", "score"])

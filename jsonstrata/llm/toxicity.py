@@ -16,11 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jsonstrata.llm.samples import labelled_sample
-from jsonstrata.llm.tables import read_table, schema_of
+from jsonstrata.llm.tables import read_table
 
 # General-purpose word lists of the grammar, in English, German, French and Spanish.
 INSULTS = "idiot moron stupid loser scum trash worthless pathetic disgusting clown imbecile dumbass bastard".split()
@@ -147,18 +147,14 @@ def _weigh_forms(sample: DataFrame) -> dict[str, float]:
     return {r["form"]: 1.0 for r in varied.collect()}
 
 
-def _measure(df: DataFrame, grammar: Grammar) -> DataFrame:
-    """Replace ``text`` by ``evidence``, the sum of its clause scores."""
+def _evidence(grammar: Grammar) -> Column:
+    """The sum of clause scores of ``text``; only the texts go to Python and only sums come back."""
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [grammar.evidence(t.as_py() or "") for t in batch.column(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.float64())], names=[*batch.schema.names[:-1], "evidence"])
+    @F.arrow_udf("double")
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.array([grammar.evidence(t.as_py() or "") for t in texts], pa.float64())
 
-    df = df.drop("evidence")
-    schema = schema_of(df, "evidence double")
-    others = [c for c in df.columns if c != "text"]
-    return df.select(*others, F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
+    return measure(F.col("text").cast("string"))
 
 
 def fit_grammar(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Grammar:
@@ -169,7 +165,7 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL)
     """
     sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label in (0, 1)"), per_label)
     grammar = Grammar({f"={w}": 1.0 for w in INSULTS} | _weigh_forms(sample))
-    seen = np.array([(r["evidence"], r["label"]) for r in _measure(sample.select("label", "text"), grammar).collect()] or [(0.0, 0)])
+    seen = np.array([(r["evidence"], r["label"]) for r in sample.select("label", _evidence(grammar).alias("evidence")).collect()] or [(0.0, 0)])
     x, y = np.log1p(4 * seen[:, 0]), seen[:, 1]
     slope, offset = grammar.slope, grammar.offset
     for _ in range(50):  # Newton steps of ridge-penalised logistic regression
@@ -181,10 +177,13 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL)
 
 
 def score_toxicity(df: DataFrame, grammar: Grammar, threshold: float = 0.7) -> DataFrame:
-    """Replace ``text`` by ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on); NULL and empty texts score lowest."""
-    found = _measure(df.drop("score", "predicted"), grammar)
-    curve = 1 / (1 + F.exp(-(F.lit(grammar.offset) + F.lit(grammar.slope) * F.log1p(4 * F.col("evidence")))))
-    return found.withColumn("score", curve).withColumn("predicted", (F.col("score") >= threshold).cast("int")).drop("evidence")
+    """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on); NULL and empty texts score lowest.
+
+    Columns named like the results are replaced.
+    """
+    found = df.withColumn("score", F.log1p(4 * _evidence(grammar)))
+    found = found.withColumn("score", 1 / (1 + F.exp(-(F.lit(grammar.offset) + F.lit(grammar.slope) * F.col("score")))))
+    return found.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def toxicity_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,4 +191,4 @@ def toxicity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     grammar = fit_grammar(docs, read_table(spark, base_dir, "labels").where(~held_out))
-    return score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), grammar)
+    return score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), grammar).drop("text")

@@ -254,6 +254,12 @@ def test_empty_tables(spark):
     assert substrings.remove_repeated_passages(empty).count() == 0
     assert near_documents.near_document_classes(empty).count() == 0
     assert lines.remove_repeated_lines(empty).count() == 0
+    model = languages.fit_languages(empty.selectExpr("*", "'xx' lang"))
+    text = spark.createDataFrame([(1, "some words")], SCHEMA)
+    assert [tuple(r) for r in languages.identify_languages(text, model).collect()] == [(1, "und", 0.0)]
+    grammar = toxicity.fit_grammar(empty, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert toxicity.score_toxicity(empty, grammar).count() == 0
+    assert fingerprints.with_next_row(empty, "doc_id", "text", lambda rows: rows).count() == 0
     assert packing.pack_documents(empty, tokenizer("byte_bpe_50k.json")).count() == 0
     assert pieces.encode_texts(empty, tokenizer("piece_bpe_32k.model")).count() == 0
     assert language_model.score_texts(empty, empty).count() == 0
