@@ -299,6 +299,45 @@ def ingestion_summary(fetches: DataFrame, checks: DataFrame, history: DataFrame,
     )
 
 
+def raw_load_outcome(fetches: DataFrame, checks: DataFrame, history: DataFrame, allow_partial: bool = False) -> DataFrame:
+    """Per run, what its load stored and whether it ends as failed.
+
+    An endpoint has failed when one of its fetches did or its batch is rejected.  Any such
+    endpoint fails the load, unless partial loads are allowed; what the others
+    store stays the same.
+    """
+    stored = history.groupBy(*BATCH_KEYS).agg(F.count(F.lit(1)).alias("stored"))
+    batches = fetches.groupBy(*BATCH_KEYS).agg(F.count("error_type").alias("failed"))
+    batches = batches.join(checks.select(*BATCH_KEYS, "passed"), BATCH_KEYS, "left").join(stored, BATCH_KEYS, "left")
+    rejected = F.coalesce(~F.col("passed"), F.lit(False))
+    endpoint = F.when((F.col("failed") > 0) | rejected, F.col("endpoint"))
+    runs = batches.groupBy("run_id").agg(
+        F.sort_array(F.collect_set(endpoint)).alias("failed_endpoints"),
+        F.coalesce(F.sum("stored"), F.lit(0)).alias("stored_count"),
+        F.sum("failed").alias("failed_fetch_count"),
+        F.count_if(rejected).alias("rejected_count"),
+    )
+    raised = (F.size("failed_endpoints") > 0) & F.lit(not allow_partial)
+    return runs.select("run_id", raised.alias("raised"), "failed_endpoints", "stored_count", "failed_fetch_count", "rejected_count")
+
+
+def listing_gaps(list_pages: DataFrame, discovered: DataFrame, fetches: DataFrame) -> DataFrame:
+    """URLs that a run listed without fetching them, or fetched without a listing.
+
+    Only runs and endpoints with list pages are compared.  A failed fetch is an outcome too.
+    """
+    listed = discovered.select(*BATCH_KEYS, F.col("url").alias("source_url"), F.col("allowed").alias("_allowed"), F.lit(1).alias("_listed"))
+    outcomes = fetches.select(*BATCH_KEYS, "source_url").distinct().join(list_pages.select(*BATCH_KEYS).distinct(), BATCH_KEYS, "left_semi")
+    both = listed.join(outcomes.withColumn("_fetched", F.lit(1)), [*BATCH_KEYS, "source_url"], "full")
+    gap = (
+        F.when(F.col("_listed").isNull(), "not_listed")
+        .when(F.col("_fetched").isNotNull(), None)
+        .when(F.col("_allowed"), "not_fetched")
+        .otherwise("not_allowed")
+    )
+    return both.select(*BATCH_KEYS, "source_url", gap.alias("gap")).where("gap is not null")
+
+
 def run_history(summary: DataFrame, fetches: DataFrame) -> DataFrame:
     """Ledger rows newest first (by run start), then run id and endpoint."""
     starts = fetches.groupBy("run_id").agg(F.min("run_started_at").alias("run_started_at"))

@@ -42,7 +42,7 @@ def ingest_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the raw-history load into a new lakehouse folder; returns the stored history."""
     from jsonstrata.plans import jobs
 
-    return jobs.ingest_raw(spark, _lh(spark, base_dir), _job_root(spark, "lakehouse"), API_HOST, fail_on_gate=False)
+    return jobs.ingest_raw(spark, _lh(spark, base_dir), _job_root(spark, "lakehouse"), API_HOST, allow_partial=True)
 
 
 def check_raw_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,6 +91,18 @@ def run_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.run_history(summary, lh.fetches)
 
 
+def raw_load_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, what its raw load stored and whether the job ends as failed."""
+    lh = _lh(spark, base_dir)
+    return reports.raw_load_outcome(lh.fetches, lh.batch_checks, lh.history_carrying())
+
+
+def listing_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resources that a run listed without fetching them, or fetched without a listing."""
+    lh = _lh(spark, base_dir)
+    return reports.listing_gaps(lh.list_pages, listing.discovered_urls(lh.list_pages, API_HOST), lh.fetches)
+
+
 def resource_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.resource_version_history(_lh(spark, base_dir).history_carrying("source_observed_at"))
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from jsonstrata import tables
+from jsonstrata.operators.bucketed import load_snapshot, merge_buckets
+from jsonstrata.operators.layout import clustered
 from jsonstrata.plans import jobs
 from jsonstrata.plans.lakehouse import Lakehouse
+from tests.builders import RUN_START, fetch, write_inputs
 from tests.conftest import data_dir, normalized
 
 
@@ -20,10 +25,10 @@ def _inserted(spark, root):
 def test_raw_load_is_idempotent(spark):
     base = data_dir("sf0.01")
     root = tempfile.mkdtemp(prefix="lake-")
-    first = jobs.ingest_raw(spark, Lakehouse(spark, base), root, tables.API_HOST)
+    first = jobs.ingest_raw(spark, Lakehouse(spark, base), root, tables.API_HOST, allow_partial=True)
     n = first.count()
     inserted = _inserted(spark, root)
-    again = jobs.ingest_raw(spark, Lakehouse(spark, base), root, tables.API_HOST)
+    again = jobs.ingest_raw(spark, Lakehouse(spark, base), root, tables.API_HOST, allow_partial=True)
     assert again.count() == n  # the rerun stored nothing
     assert normalized(again.collect()) == normalized(tables.raw_history(spark, base).collect())
     ledger = jobs.current_ledger(jobs.read_ledger(spark, root, "ingestion_runs", jobs.INGESTION_LEDGER), ["run_id", "endpoint"])
@@ -39,7 +44,7 @@ def test_endpoints_loaded_one_by_one_log_every_failure(spark):
     base = data_dir("sf0.01")
     root = tempfile.mkdtemp(prefix="lake-")
     for endpoint in ("pokemon", "move"):
-        jobs.ingest_raw(spark, Lakehouse(spark, base), root, tables.API_HOST, endpoints=[endpoint])
+        jobs.ingest_raw(spark, Lakehouse(spark, base), root, tables.API_HOST, endpoints=[endpoint], allow_partial=True)
     logged = spark.read.parquet(f"{root}/raw/failures")
     want = tables.log_failures(spark, base).where(F.col("endpoint").isin("pokemon", "move"))
     assert logged.count() == want.count() > 0
@@ -66,3 +71,74 @@ def test_catalog_published_and_aliased(spark):
     (gate,) = jobs.publish_catalog(spark, Lakehouse(spark, base, materialize=True), root).collect()
     assert gate["status"] == "SUCCESS" and gate["published_count"] == tables.dim_pokemon(spark, base).count()
     assert spark.table("pokemon_catalog").count() == gate["published_count"]
+
+
+def test_a_load_with_failures_raises_once_all_is_recorded(spark):
+    good, late = {"id": 1, "name": "a"}, {"id": 2, "name": "b"}
+    rows = [
+        fetch("move", 1, good), fetch("move", 2, None, error_type="Timeout", error_message="too slow", http_status=None),
+        fetch("type", 1, good), fetch("stat", 1, "{broken"), fetch("stat", 2, late),
+        fetch("type", 2, late, run_id="run-2", run_start=RUN_START + dt.timedelta(days=7)),
+    ]
+    base, root = write_inputs(spark, rows), tempfile.mkdtemp(prefix="lake-")
+    with pytest.raises(jobs.LoadFailed, match="move, stat"):
+        jobs.ingest_raw(spark, Lakehouse(spark, base), root, tables.API_HOST)
+    stored = spark.read.parquet(f"{root}/raw/history")
+    assert sorted((r.endpoint, r.resource_id) for r in stored.collect()) == [("move", 1), ("type", 1), ("type", 2)]
+    assert [r.error_type for r in spark.read.parquet(f"{root}/raw/failures").collect()] == ["Timeout"]
+    ledger = jobs.current_ledger(jobs.read_ledger(spark, root, "ingestion_runs", jobs.INGESTION_LEDGER), ["run_id", "endpoint"])
+    status = {(r.run_id, r.endpoint): (r.status, r.error_message) for r in ledger.collect()}
+    assert status == {
+        ("run-1", "move"): ("PARTIAL", None), ("run-1", "type"): ("SUCCESS", None), ("run-2", "type"): ("SUCCESS", None),
+        ("run-1", "stat"): ("FAILED", "payload is not valid JSON"),
+    }
+    outcomes = {r.run_id: tuple(r)[1:] for r in tables.raw_load_outcome(spark, base).collect()}
+    assert outcomes == {"run-1": (True, ["move", "stat"], 2, 1, 1), "run-2": (False, [], 1, 0, 0)}
+
+
+def test_a_load_that_breaks_off_leaves_no_batch_running(spark, monkeypatch):
+    def broken(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(jobs, "failure_log", broken)
+    base, root = write_inputs(spark, [fetch("move", 1, {"id": 1})]), tempfile.mkdtemp(prefix="lake-")
+    with pytest.raises(OSError):
+        jobs.ingest_raw(spark, Lakehouse(spark, base), root, tables.API_HOST)
+    ledger = jobs.current_ledger(jobs.read_ledger(spark, root, "ingestion_runs", jobs.INGESTION_LEDGER), ["run_id", "endpoint"])
+    assert [(r.status, r.error_message) for r in ledger.collect()] == [("FAILED", "OSError: disk full")]
+
+
+def test_a_changed_row_rewrites_one_bucket(spark):
+    root = tempfile.mkdtemp(prefix="lake-")
+    rows = spark.range(1000).select(F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("h"), F.lit("first").alias("run"))
+    first = merge_buckets(None, rows, ["k"], "h", f"{root}/1", rows_per_bucket=100)
+    assert first.counts == {"insert": 1000, "update": 0, "delete": 0, "unchanged": 0} and first.snapshot.buckets == 11
+    first.snapshot.save(spark, f"{root}/snapshot")
+    again = rows.withColumn("run", F.lit("second"))
+    assert merge_buckets(load_snapshot(spark, f"{root}/snapshot"), again, ["k"], "h", f"{root}/2", 100).written == []
+    changed = again.withColumn("h", F.when(F.col("k") == 7, "new").otherwise(F.col("h")))
+    second = merge_buckets(first.snapshot, changed, ["k"], "h", f"{root}/3", 100)
+    assert second.counts == {"insert": 0, "update": 1, "delete": 0, "unchanged": 999} and len(second.written) == 1
+    assert [r.k for r in second.snapshot.read(spark).where("run = 'second'").collect()] == [7]
+    # A row less and one more: at most two buckets; the others are still those of the first run.
+    third = merge_buckets(second.snapshot, changed.where("k != 8").union(changed.limit(1).withColumn("k", F.lit(5000).cast("long"))), ["k"], "h", f"{root}/4", 100)
+    assert (third.counts["insert"], third.counts["delete"]) == (1, 1) and len(third.written) <= 2
+    assert third.snapshot.read(spark).count() == 1000 and first.snapshot.read(spark).where("run = 'first'").count() == 1000
+    # A table that outgrows its buckets gets more of them.
+    grown = merge_buckets(third.snapshot, rows.union(rows.withColumn("k", F.col("k") + 10_000)), ["k"], "h", f"{root}/5", 20)
+    assert grown.snapshot.buckets > 11 and grown.snapshot.read(spark).count() == 2000
+
+
+def test_lookups_by_either_id_skip_most_files(spark):
+    path = tempfile.mkdtemp(prefix="layout-") + "/t"
+    pairs = spark.range(40_000).select((F.col("id") * 7919 % 2000).alias("a"), (F.xxhash64("id") % 3000).alias("b"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        clustered(pairs, ["a", "b"]).write.parquet(path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for column, value in (("a", 700), ("b", 1234)):
+        files = spark.read.parquet(path).groupBy(F.input_file_name()).agg(F.min(column), F.max(column)).collect()
+        assert len(files) > 50 and sum(low <= value <= high for _, low, high in files) <= len(files) / 3

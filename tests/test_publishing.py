@@ -77,6 +77,26 @@ def test_marts_switch_all_aliases_or_none(spark):
     assert {r[0] for n in names for r in other.table(n).select("gold_run_id").distinct().collect()} == {"first"}
 
 
+def test_a_failed_switch_leaves_every_alias_as_it_was(spark):
+    root = tempfile.mkdtemp(prefix="lake-")
+    for name in ("old", "new"):
+        spark.createDataFrame([(name,)], "v string").write.parquet(f"{root}/{name}")
+    jobs.switch_aliases(spark, {"alias_a": f"{root}/old", "alias_b": f"{root}/old"})
+    with pytest.raises(Exception):
+        jobs.switch_aliases(spark, {"alias_a": f"{root}/new", "alias_c": f"{root}/new", "alias_b": f"{root}/missing"})
+    assert [spark.table(a).first().v for a in ("alias_a", "alias_b")] == ["old", "old"] and not spark.catalog.tableExists("alias_c")
+
+    # A table of an earlier installation gives way only when that is allowed.
+    spark.sql(f"CREATE TABLE alias_d USING parquet LOCATION '{root}/old'")
+    paths = {"alias_a": f"{root}/new", "alias_d": f"{root}/new"}
+    with pytest.raises(jobs.AliasTaken, match="alias_d"):
+        jobs.switch_aliases(spark, paths)
+    assert spark.table("alias_a").first().v == "old"
+    jobs.switch_aliases(spark, paths, replace_tables=True)
+    assert [spark.table(a).first().v for a in paths] == ["new", "new"]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.endswith("__next")]
+
+
 @pytest.mark.parametrize("name", [5, {"text": "mon1"}, ["mon1"], True])
 def test_a_name_of_another_type_is_no_name(spark, name):
     lakehouse = world(spark, name=name)
