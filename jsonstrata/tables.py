@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jsonstrata.plans import battles, changes, counters, gold, listing, raw, reports, silver
+from jsonstrata.plans import battles, changes, counters, duels, gold, listing, raw, reports, silver
 from jsonstrata.plans.integrity import check_integrity as _check_integrity
 from jsonstrata.plans.lakehouse import Lakehouse
 from jsonstrata.sources.tables import read_battles
@@ -334,6 +334,23 @@ def creature_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def simulate_battles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who would win each recorded pairing, and in how many turns, if nothing were left to chance."""
+    lh = _shared(spark, base_dir)
+    fighters = duels.fighters(
+        lh.gold("bridge_pokemon_move"), lh.gold("fact_pokemon_battle_stats"), lh.silver("pokemon_type"), lh.silver("type_damage_relation")
+    )
+    return duels.simulate_battles(read_battles(spark, base_dir), lh.rulesets, fighters)
+
+
+def best_movesets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each creature and ruleset, the four available moves that together hit all types hardest."""
+    from jsonstrata.plans.movesets import best_movesets as choose
+
+    lh = _shared(spark, base_dir)
+    return choose(lh.gold("bridge_pokemon_move"), lh.silver("type"), lh.silver("type_damage_relation"))
+
+
 # ---------------------------------------------------------------- streams
 
 # The resource a watcher polls on its own; its body changes raise alerts.
