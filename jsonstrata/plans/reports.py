@@ -338,6 +338,25 @@ def listing_gaps(list_pages: DataFrame, discovered: DataFrame, fetches: DataFram
     return both.select(*BATCH_KEYS, "source_url", gap.alias("gap")).where("gap is not null")
 
 
+def fetch_outcomes(discovered: DataFrame, fetches: DataFrame) -> DataFrame:
+    """What became of every URL that a run discovered: status, timing, attempts and failure.
+
+    ``outcome`` is fetched, failed, not_allowed (on another host, never requested) or
+    not_fetched.  Of repeated outcomes the latest counts.
+    """
+    recorded = ["http_status", "response_bytes", "duration_ms", "attempt_count", "error_type", "error_message", "is_retriable"]
+    rows = fetches.select("run_id", "endpoint", F.col("source_url").alias("url"), "source_observed_at", *recorded, F.lit(True).alias("_known"))
+    latest = latest_per_key(rows, ["run_id", "endpoint", "url"], ["source_observed_at"])
+    found = discovered.select(*BATCH_KEYS, "url", "allowed").join(latest, [*BATCH_KEYS, "url"], "left")
+    outcome = (
+        F.when(F.col("_known") & F.col("error_type").isNull(), "fetched")
+        .when(F.col("_known"), "failed")
+        .when(F.col("allowed"), "not_fetched")
+        .otherwise("not_allowed")
+    )
+    return found.select(*BATCH_KEYS, "url", outcome.alias("outcome"), "source_observed_at", *recorded)
+
+
 def run_history(summary: DataFrame, fetches: DataFrame) -> DataFrame:
     """Ledger rows newest first (by run start), then run id and endpoint."""
     starts = fetches.groupBy("run_id").agg(F.min("run_started_at").alias("run_started_at"))

@@ -97,6 +97,12 @@ def raw_load_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.raw_load_outcome(lh.fetches, lh.batch_checks, lh.history_carrying())
 
 
+def fetch_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status, timing and failure of every URL that a run discovered."""
+    lh = _lh(spark, base_dir)
+    return reports.fetch_outcomes(listing.discovered_urls(lh.list_pages, API_HOST), lh.fetches)
+
+
 def listing_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resources that a run listed without fetching them, or fetched without a listing."""
     lh = _lh(spark, base_dir)

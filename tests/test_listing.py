@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from jsonstrata import tables
 from jsonstrata.plans import listing
 from jsonstrata.sources.tables import read_list_pages
 from tests.builders import HOST, write_inputs
+from tests.conftest import data_dir
 
 T0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
 
@@ -44,3 +46,14 @@ def test_overlapping_pages_and_host_allow_list(spark):
     # A count given as a string and a non-string url make the listing invalid.
     assert summary["r2"]["list_count"] is None and not summary["r2"]["is_valid"]
     assert summary["r2"]["discovered_count"] == 1
+
+
+def test_every_discovered_url_has_an_outcome(spark):
+    base = data_dir("sf0.01")
+    rows = tables.fetch_outcomes(spark, base).collect()
+    urls = tables.discovered_urls(spark, base).collect()
+    assert sorted((r.run_id, r.endpoint, r.url) for r in rows) == sorted((r.run_id, r.endpoint, r.url) for r in urls)
+    gaps = {(r.run_id, r.endpoint, r.source_url): r.gap for r in tables.listing_gaps(spark, base).collect()}
+    for r in rows:
+        assert r.outcome == gaps.get((r.run_id, r.endpoint, r.url), "fetched" if r.error_type is None else "failed")
+    assert {"fetched", "failed", "not_allowed"} <= {r.outcome for r in rows}
