@@ -46,7 +46,7 @@ class Grammar:
     offset: float = -3.0
 
     def __post_init__(self) -> None:
-        self.read = functools.lru_cache(maxsize=1 << 18)(self._read)
+        self.read = functools.lru_cache(maxsize=1 << 16)(self._read)
 
     def __reduce__(self) -> tuple:
         return Grammar, (self.insults, self.slope, self.offset)
