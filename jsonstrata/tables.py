@@ -39,10 +39,13 @@ def raw_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the raw-history load into a new lakehouse folder; returns the stored history."""
+    """Run the raw-history load into a new lakehouse folder; returns the stored history.
+
+    The history is returned in any case; ``raw_load_outcome`` and ``check_raw_table`` say what is wrong with it.
+    """
     from jsonstrata.plans import jobs
 
-    return jobs.ingest_raw(spark, _lh(spark, base_dir), _job_root(spark, "lakehouse"), API_HOST, allow_partial=True)
+    return jobs.ingest_raw(spark, _lh(spark, base_dir), _job_root(spark, "lakehouse"), API_HOST, allow_partial=True, fail_on_gate=False)
 
 
 def check_raw_batch(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from jsonstrata.functions.columns import error_summary
 from jsonstrata.operators.merge import ACTION, action_counts, sync_changed, sync_snapshot, upsert
+from jsonstrata.operators.quality import check_cardinality, find_orphans, rule_report
 from jsonstrata.operators.schema import add_missing_columns, backfill_defaults, declare_table, with_comments
 from tests.conftest import spark
 
@@ -70,3 +71,14 @@ def test_old_rows_get_new_columns_and_defaults(spark):
 def test_error_summary(spark):
     df = spark.createDataFrame([("Timeout", "x" * 30), ("Timeout", None), (None, "why"), (None, None)], "t string, m string")
     assert [r[0] for r in df.select(error_summary("t", "m", 12)).collect()] == ["Timeout: xxx", "Timeout", "why", ""]
+
+
+def test_referential_checks(spark):
+    parents = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    children = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (9, "d"), (9, "e"), (None, "f")], "parent long, v string")
+    lost = find_orphans(children, parents, ["parent"], ["id"])
+    assert sorted(r.v for r in lost.collect()) == ["d", "e", "f"]
+    assert sorted(r.v for r in find_orphans(children, parents, ["parent"], ["id"], skip_nulls=True).collect()) == ["d", "e"]
+    odd = check_cardinality(parents, children.withColumnRenamed("parent", "id"), "id", 2)
+    assert rows(odd) == [(2, 0), (3, 1)]
+    assert rows(rule_report({"lost": lost, "odd": odd, "kept": lost.limit(0)})) == [("lost", 3), ("odd", 2)]
