@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
-from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +18,17 @@ from jsonstrata.plans.counters import NO_TYPE
 MOVES = 4
 
 
-@cache
-def _choices(n: int, size: int) -> np.ndarray:
-    """All ways to choose ``size`` of ``n``, in ascending order."""
-    return np.array(list(combinations(range(n), size)), np.intp)
-
-
-def best_set(ids: np.ndarray, forces: np.ndarray, moves: int = MOVES) -> tuple[list[int], float]:
+def best_set(ids: np.ndarray, forces: np.ndarray, moves: int, choices: dict[tuple[int, int], np.ndarray]) -> tuple[list[int], float]:
     """The set of up to ``moves`` rows whose greatest forces add up to most, and that sum.
 
     ``ids`` ascend.  Ties go to fewer moves, then to the set whose ids come first.
+    ``choices`` keeps the ways to choose so many of so many, in ascending order.
     """
     best: tuple[list[int], float] = ([], -1.0)
     for size in range(1, min(moves, len(ids)) + 1):
-        sets = _choices(len(ids), size)
+        if (len(ids), size) not in choices:
+            choices[len(ids), size] = np.array(list(combinations(range(len(ids)), size)), np.intp)
+        sets = choices[len(ids), size]
         covered = forces[sets[:, 0]]
         for place in range(1, size):
             covered = np.maximum(covered, forces[sets[:, place]])
@@ -61,12 +59,16 @@ def best_movesets(bridge: DataFrame, types: DataFrame, damage: DataFrame, moves:
             multipliers.setdefault(source, np.ones(len(targets)))[targets[target]] = multiplier
     neutral = np.ones(len(targets))
 
+    # The code of this module travels with the task, so executors need no installed copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        choices: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
             found = []
             for known in batch.column("moves").to_pylist():
                 forces = np.stack([m["power"] * multipliers.get(m["type_id"], neutral) for m in known])
-                found.append(best_set(np.array([m["move_id"] for m in known]), forces, moves))
+                found.append(best_set(np.array([m["move_id"] for m in known]), forces, moves, choices))
             chosen = [pa.array([ids for ids, _ in found], pa.list_(pa.int64())), pa.array([total for _, total in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *chosen], names=["ruleset_key", "pokemon_id", "move_ids", "coverage"])
 
