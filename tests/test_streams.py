@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jsonstrata import tables
 from jsonstrata.operators.versioning import latest_per_key
 from jsonstrata.plans.lakehouse import Lakehouse
-from jsonstrata.streaming.raw_stream import RawHistoryStream, fetch_stream, watched_change_alerts
+from jsonstrata.streaming.raw_stream import RawHistoryStream, failure_windows, fetch_stream, watched_change_alerts
 from tests.conftest import data_dir, normalized
 
 HISTORY_COLS = ["endpoint", "resource_id", "resource_name", "source_url", "payload_sha256", "source_observed_at", "ingested_at", "run_id"]
@@ -81,6 +81,17 @@ def test_failure_windows_match_batch_counts(spark):
     _same(tables.fetch_failure_windows_stream(spark, base).select(*want.columns), want)
 
 
+def test_small_files_share_a_micro_batch(spark):
+    folder, root = tempfile.mkdtemp(prefix="small-input-"), tempfile.mkdtemp(prefix="small-state-")
+    for name in ("responses", "lookup_responses"):
+        table = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
+        table.repartition(6).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    got = failure_windows(spark, folder, root)
+    commits = [f for f in os.listdir(os.path.join(root, "_checkpoints", "windows", "commits")) if f.isdigit()]
+    assert len(commits) == 1
+    _same(got, tables.fetch_failure_windows_stream(spark, data_dir("sf0.001")))
+
+
 def test_watched_alerts_match_batch_lag(spark):
     from pyspark.sql import Window
 
