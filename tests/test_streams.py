@@ -113,6 +113,23 @@ def test_watched_alerts_match_batch_lag(spark):
     _same(got, want)
 
 
+def test_watched_alerts_are_not_ordered_in_one_task(spark, monkeypatch):
+    import datetime as dt
+
+    from jsonstrata.operators import ordered
+    from jsonstrata.streaming.raw_stream import _alerts
+
+    monkeypatch.setattr(ordered, "TARGET_ROWS_PER_BUCKET", 5)
+    # Made-up sightings, three at each instant; bodies decide their order.
+    bodies = ["b", "a", "b", "c", "c", "c", "c", "a", "b", "b", "b", "b"] * 3
+    rows = [(dt.datetime(2026, 1, 1, i // 3), body, "hash of " + body) for i, body in enumerate(bodies)]
+    got = _alerts(spark.createDataFrame(rows, "source_observed_at timestamp, payload_json string, payload_sha256 string"))
+    assert "SinglePartition" not in got._jdf.queryExecution().toString()
+    hashes = [r[2] for r in sorted(rows)]
+    want = [(at, now, before) for (at, _, now), before in zip(sorted(rows), [None, *hashes]) if now != before]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_watched_alerts_handle_late_rows(spark):
     """Rows observed before already-processed rows still land in order."""
     folder = tempfile.mkdtemp(prefix="late-input-")
