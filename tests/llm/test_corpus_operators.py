@@ -176,6 +176,17 @@ def test_near_copies_among_unlike_lines_with_a_common_opening(spark):
     assert [(r.n_lines, r.n_removed) for r in got] == [(80, 0), (80, 80)]
 
 
+def test_all_near_copies_in_a_band_are_linked(spark):
+    own = [prose(seed, 14) for seed in range(600, 640)]
+    text = own + [line + " too" for line in own]
+    docs = spark.createDataFrame([(1, "\n".join(text))], "_key long, text string")
+    # Signatures made up so that all lines share one band, where a near copy sorts forty places away.
+    rows = [(i, (1, 1, i), [1, 2, 100 + i, 900 + i]) for i in range(80)]
+    schema = "line_id long, first struct<doc_id: long, _key: long, place: int>, signature array<int>"
+    got = {r.node: r.component for r in lines.similar_lines(spark.createDataFrame(rows, schema), docs, 0.8).collect()}
+    assert got == {i: i % 40 for i in range(80)}
+
+
 def test_lines_that_differ_late_in_a_long_word_stay(spark):
     rows = [(1, "https://www.example.org/first/page"), (2, "https://www.example.org/other-things"), (3, "Undenlichpfge ielich von."), (4, "Undenlichpfge schach.")]
     got = lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
