@@ -241,6 +241,39 @@ def test_language_model(spark):
     assert got[100].score > got[100].base_score
 
 
+def test_language_model_learns_the_order_of_all_words(spark):
+    # Made-up words: forty frequent ones, and rarer ones that always stand in the same order.
+    common = " ".join(f"common{i}" for i in range(40))
+    ordered = [f"rare{i}" for i in range(60)]
+    train = [(i, " ".join([common] * 3)) for i in range(10)] + [(10 + i, " ".join(ordered)) for i in range(5)]
+    test = [(1, " ".join(ordered)), (2, " ".join(ordered[::-1]))]
+    got = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(test, SCHEMA), spark.createDataFrame(train, SCHEMA)).collect()}
+    assert abs(got[1].base_score - got[2].base_score) < 1e-6
+    assert got[1].score > got[2].score + 30
+
+
+def test_language_model_asks_for_what_is_not_at_hand(spark, monkeypatch):
+    train = spark.createDataFrame([(i, prose(i % 7, 60)) for i in range(30)], SCHEMA)
+    test = spark.createDataFrame([(1, prose(3, 60)), (2, "never seen"), (3, None)], SCHEMA)
+    want = {r.doc_id: r for r in language_model.score_texts(test, train).collect()}
+    monkeypatch.setattr(language_model, "FREQUENT", 5)
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 3)
+    for r in language_model.score_texts(test, train).collect():
+        assert r.n_known == want[r.doc_id].n_known and abs(r.base_score - want[r.doc_id].base_score) < 1e-6
+        assert abs(r.score - want[r.doc_id].score) < 0.02 * abs(want[r.doc_id].score)
+
+
+def test_language_model_probabilities_sum_to_one(spark):
+    pairs, words = language_model.fit(spark.createDataFrame([(i, prose(i % 7, 20)) for i in range(30)], SCHEMA))
+    p = {r.word: r for r in words.table.collect()}
+    assert abs(sum(r.p for r in p.values()) + words.unseen - 1) < 1e-6
+    own = Counter()
+    for r in pairs.collect():
+        own[r.before] += r.n - language_model.DISCOUNT * r.tables
+    for word, r in p.items():
+        assert abs(own[word] + r.opening - language_model.STRENGTH - r.n) < 1e-6
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, (3000, 1))
