@@ -187,6 +187,32 @@ def test_all_near_copies_in_a_band_are_linked(spark):
     assert got == {i: i % 40 for i in range(80)}
 
 
+def test_near_copies_without_a_common_band_in_their_signatures_are_linked(spark):
+    own = [prose(seed, 14) for seed in range(700, 720)]
+    docs = spark.createDataFrame([(1, "\n".join(own + [line + " too" for line in own]))], "_key long, text string")
+    # Signatures made up so that no two lines have a shingle in common there.
+    rows = [(i, (1, 1, i), [10 * i + 1, 10 * i + 2, 10 * i + 3]) for i in range(40)]
+    schema = "line_id long, first struct<doc_id: long, _key: long, place: int>, signature array<int>"
+    got = {r.node: r.component for r in lines.similar_lines(spark.createDataFrame(rows, schema), docs, 0.8).collect()}
+    assert got == {i: i % 20 for i in range(40)}
+
+
+def test_similar_lines_always_share_a_needed_band():
+    rng, similar = np.random.default_rng(5), 0
+    shingles = lambda text: {text[i : i + lines.SHINGLE] for i in range(len(text) - lines.SHINGLE + 1)}
+    for _ in range(3000):
+        text = "".join(rng.choice(list("abcd efgh"), rng.integers(12, 400)))
+        start, end = sorted(rng.integers(0, len(text) + 1, 2))
+        other = [text[start:] + text[:start], text[:start] + "x" + text[start:], text[: max(end, 12)], text + text[start:end]][rng.integers(4)]
+        a, b = shingles(text), shingles(other)
+        if len(a & b) >= 0.8 * len(a | b):
+            similar += 1
+            units = np.frombuffer((text + other).encode("UTF-16LE"), np.uint16)
+            line, band = lines._bands_needed(units, np.array([len(text), len(other)]), 0.8)
+            assert set(band[line == 0]) & set(band[line == 1])
+    assert similar > 1000
+
+
 def test_lines_that_differ_late_in_a_long_word_stay(spark):
     rows = [(1, "https://www.example.org/first/page"), (2, "https://www.example.org/other-things"), (3, "Undenlichpfge ielich von."), (4, "Undenlichpfge schach.")]
     got = lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
