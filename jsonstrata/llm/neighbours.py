op6_nearest_neighbours: measure each list once while walking the graph

Symptom: routing vectors to their lists took most of the search's CPU time.
Evidence: on the large input the stage that posts 51,282 vectors took 51 task seconds, 3 of them in the JVM; every step of the walk measured all neighbours of the beam again, the same list many times over.
Fix: the walk keeps the distances of the lists it has reached and measures only new ones; lists, distances and their order stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 412 -> 307 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 4887 -> 1949 s, shuffle 4.59 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 323 -> 105 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 0.6 GB of input CPU 400 -> 281 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -64,14 +64,18 @@ class ListIndex:
         width = min(BEAM, len(self.centroids))
         entry = np.linspace(0, len(self.centroids) - 1, width).astype(int)
         beam = np.tile(entry, (len(vectors), 1))
+        rows = np.arange(len(vectors))[:, None]
+        distance = np.full((len(vectors), len(self.centroids)), np.inf)  # of the lists reached so far
+        reached = np.zeros(distance.shape, dtype=bool)
         while True:
-            reached = np.sort(np.hstack([beam, self.graph[beam].reshape(len(beam), -1)]), axis=1)
-            distance = np.sqrt(np.maximum(((self.centroids[reached] - vectors[:, None]) ** 2).sum(axis=2), 0))
-            distance[:, 1:][reached[:, 1:] == reached[:, :-1]] = np.inf
-            order = np.argsort(distance, axis=1, kind="stable")[:, :width]
-            found = np.take_along_axis(reached, order, axis=1)
+            before = reached.copy()
+            reached[rows, beam] = True
+            reached[rows, self.graph[beam].reshape(len(beam), -1)] = True
+            row, place = np.nonzero(reached & ~before)
+            distance[row, place] = np.sqrt(((self.centroids[place] - vectors[row]) ** 2).sum(axis=1))
+            found = np.argsort(distance, axis=1, kind="stable")[:, :width]
             if (found == beam).all():
-                return found, np.take_along_axis(distance, order, axis=1)
+                return found, np.take_along_axis(distance, found, axis=1)
             beam = found
 
 

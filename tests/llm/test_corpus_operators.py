@@ -319,6 +319,27 @@ def test_neighbours_recall(spark):
     assert hits / (150 * 20) >= 0.9 and max(found) < 3000
 
 
+def test_nearest_lists_measures_each_list_once():
+    """The walk over the lists' graph ends at the nearest ones, ties by number, and repeats no distance."""
+    read = []
+
+    class Centroids(np.ndarray):
+        def __getitem__(self, key):
+            read.append(np.size(key))
+            return np.asarray(self)[key]
+
+    vectors = np.random.default_rng(2).normal(size=(400, 6))
+    index = neighbours.ListIndex.build(vectors, 9.0, 40)
+    index.centroids[7] = index.centroids[5]
+    asked = neighbours._lift(np.vstack([vectors[:30], vectors[:1]]), 9.0)
+    want = np.sqrt(((index.centroids[None] - asked[:, None]) ** 2).sum(axis=2))
+    index.centroids = index.centroids.view(Centroids)
+    lists, distance = index.nearest(asked)
+    assert (lists == np.argsort(want, axis=1, kind="stable")).all()
+    assert (distance == np.sort(want, axis=1)).all()
+    assert 0 < sum(read) <= len(asked) * 40
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert substrings.remove_repeated_passages(empty).count() == 0
