op6_nearest_neighbours: find the k-th best score without sorting all

Symptom: comparing queries with the vectors of their lists was the search's largest cost.
Evidence: on the large input that stage took 16 task seconds, 3 of them in the JVM; each query's scores were sorted in full only to read the k-th.
Fix: a partial sort finds the k-th best score; ties at the border stay as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 412 -> 307 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 4887 -> 1949 s, shuffle 4.59 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 323 -> 105 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 0.6 GB of input CPU 400 -> 281 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -121,8 +121,8 @@ def _best(k: int) -> object:
         for at in range(0, len(queries), 512):
             part = queries.iloc[at : at + 512]
             scores = np.stack(part["vector"]) @ vectors.T
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            least = np.take_along_axis(scores, top[:, -1:], axis=1)
+            last = min(k, len(keys)) - 1
+            least = -np.partition(-scores, last, axis=1)[:, last : last + 1]
             row, place = np.nonzero(scores >= least)  # ties at the border stay
             found.append(pd.DataFrame({"query": part["key"].to_numpy()[row], "key": keys[place], "score": scores[row, place]}))
         return pd.concat(found)

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from jsonstrata.llm import fingerprints, language_model, languages, lines, near_documents, neighbours, packing, pieces
@@ -340,6 +341,19 @@ def test_nearest_lists_measures_each_list_once():
     assert 0 < sum(read) <= len(asked) * 40
 
 
+def test_best_of_a_list_keeps_ties_at_the_border():
+    posted = pd.DataFrame({"key": range(6), "vector": [[float(x), 0.0] for x in (3, 1, 2, 2, 5, 2)]})
+    queries = pd.DataFrame({"key": [70, 71], "vector": [[1.0, 0.0], [-1.0, 0.0]]})
+
+    def found(k):
+        best = neighbours._best(k)(posted, queries)
+        return {q: sorted(best[best["query"] == q]["key"]) for q in (70, 71)}
+
+    assert found(3) == {70: [0, 2, 3, 4, 5], 71: [1, 2, 3, 5]}
+    assert found(1) == {70: [4], 71: [1]}
+    assert found(9) == {70: [*range(6)], 71: [*range(6)]}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert substrings.remove_repeated_passages(empty).count() == 0
